@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from bourse.operators.bars import bar_price, trade_minute_stamp
 from bourse.sources.tables import read_table
 
-ORDER = F.struct("ts", "trade_id")
 
 
 def trades_by_minute(spark: SparkSession, base_dir: str, usable_only: bool = True) -> DataFrame:
