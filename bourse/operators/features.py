@@ -38,9 +38,9 @@ def lag_name(metric: str, k: int) -> str:
 
 def with_lags(df: DataFrame, key: str, metrics: Sequence[str], max_lag: int, order: str = "trade_date") -> DataFrame:
     """Add ``<metric>__lag<k>`` for k = 1..max_lag: the value k rows earlier in the series."""
-    w = series_window(key, order)
+    over = f"OVER (PARTITION BY `{key}` ORDER BY `{order}`)"
     return df.withColumns(
-        {lag_name(m, k): F.lag(m, k).over(w) for m in metrics for k in range(1, max_lag + 1)}
+        {lag_name(m, k): F.expr(f"lag(`{m}`, {k}) {over}") for m in metrics for k in range(1, max_lag + 1)}
     )
 
 
@@ -48,17 +48,26 @@ def lag_col(metric: str, k: int) -> Column:
     return F.col(metric) if k == 0 else F.col(lag_name(metric, k))
 
 
+def _lag_sql(metric: str, k: int) -> str:
+    return f"`{metric}`" if k == 0 else f"`{lag_name(metric, k)}`"
+
+
+def _mean_sql(metric: str, n: int, shift: int) -> str:
+    terms = " + ".join(_lag_sql(metric, k) for k in range(shift + 1, shift + n + 1))
+    return f"(({terms}) / {float(n)})"
+
+
 def trailing_mean(metric: str, n: int, shift: int = 0) -> Column:
-    """Mean of ``metric`` over the n rows before the row ``shift`` rows earlier; NULL unless all exist."""
-    total = lag_col(metric, shift + 1)
-    for k in range(shift + 2, shift + n + 1):
-        total = total + lag_col(metric, k)
-    return total / F.lit(float(n))
+    """Mean of ``metric`` over the n rows before the row ``shift`` rows earlier; NULL unless all exist.
+
+    Written as one SQL expression so building hundreds of features stays cheap.
+    """
+    return F.expr(_mean_sql(metric, n, shift))
 
 
 def trailing_mean_rate(metric: str, n: int, i: int) -> Column:
     """Change of the n-row trailing mean between i-1 and i rows earlier."""
-    return trailing_mean(metric, n, i - 1) - trailing_mean(metric, n, i)
+    return F.expr(f"{_mean_sql(metric, n, i - 1)} - {_mean_sql(metric, n, i)}")
 
 
 def shipped_feature_columns(metric: str) -> dict[str, Column]:
@@ -120,10 +129,17 @@ def scaled(value: Column, quartiles: Column) -> Column:
     return (value - med) / iqr
 
 
+def scaled_by_name(name: str, quartiles: str) -> Column:
+    """:func:`scaled` of column ``name`` by the quartile array column ``quartiles``, as one SQL expression."""
+    q = f"`{quartiles}`"
+    return F.expr(f"(`{name}` - {q}[1]) / (CASE WHEN {q}[2] = {q}[0] THEN 1.0 ELSE {q}[2] - {q}[0] END)")
+
+
 def with_quartiles(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
     """Add ``<c>__q`` = per-series quartiles of each column.
 
     Computed as a window aggregate over the series, so it reuses the partitioning
     of the feature window: no join and no second shuffle.
     """
-    return df.withColumns({f"{c}__q": quartiles_over(c, key) for c in cols})
+    over = f"OVER (PARTITION BY `{key}`)"
+    return df.withColumns({f"{c}__q": F.expr(f"percentile(`{c}`, array(0.25, 0.5, 0.75)) {over}") for c in cols})

@@ -19,6 +19,7 @@ from bourse.operators.features import (
     SMA_WINDOWS,
     lag_col,
     scaled,
+    scaled_by_name,
     shipped_feature_columns,
     shipped_feature_names,
     trailing_mean,
@@ -91,7 +92,7 @@ def scaled_flat(bars: DataFrame, key: str) -> DataFrame:
     return df.select(
         key,
         "trade_date",
-        *[scaled(F.col(n), F.col(f"{n}__q")).alias(n) for n in FEATURES],
+        *[scaled_by_name(n, f"{n}__q").alias(n) for n in FEATURES],
         F.when(F.col("_has_next"), direction_flag(s_next, p_next)).alias("y"),
         (~F.col("_has_next")).alias("is_latest"),
     )
