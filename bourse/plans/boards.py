@@ -17,12 +17,10 @@ def board_members_asof(spark: SparkSession, base_dir: str, day=None) -> DataFram
     """Stocks belonging to each board on ``day`` (default: the latest in_date), with the start of membership."""
     members = trimmed_members(read_table(spark, base_dir, "board_members"))
     if day is None:
-        d = members.agg(F.max("in_date").alias("_d"))
-        members = members.join(F.broadcast(d), how="inner")
-        cond = member_on(F.col("_d"))
-    else:
-        cond = member_on(F.lit(day).cast("date"))
-    return members.where(cond).groupBy("board_name", "symbol").agg(F.min("in_date").alias("since"))
+        # One scalar: the latest in_date. As a literal it also prunes the scan by in_date.
+        day = members.agg(F.max("in_date")).first()[0]
+    on = F.lit(day).cast("date")
+    return members.where(member_on(on)).groupBy("board_name", "symbol").agg(F.min("in_date").alias("since"))
 
 
 def _member_moves(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ import tempfile
 import duckdb
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from bourse.plans import adhoc, daily, ingest, nightly, trades
 from tests.helpers import new_base, write_table
