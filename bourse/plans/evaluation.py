@@ -69,33 +69,41 @@ class Setting:
     min_gain: float
 
 
+@dataclass(frozen=True)
+class Grid:
+    rounds: tuple = ROUNDS
+    rates: tuple = RATES
+    depths: tuple = DEPTHS
+    min_gains: tuple = MIN_GAINS
+
+
 def _gbt(s: Setting, rounds: int) -> GBTClassifier:
     return GBTClassifier(maxIter=rounds, stepSize=s.rate, maxDepth=s.depth, minInfoGain=s.min_gain, seed=7)
 
 
-def _prefix_accuracy(model, rows: DataFrame) -> dict[int, tuple[int, int]]:
-    """(right, total) of the first k trees of ``model`` on ``rows`` for each k in ROUNDS."""
+def _prefix_accuracy(model, rows: DataFrame, rounds) -> dict[int, tuple[int, int]]:
+    """(right, total) of the first k trees of ``model`` on ``rows`` for each k in ``rounds``."""
     scored = rows
     for i, tree in enumerate(model.trees):
         scored = tree.copy().setPredictionCol(f"_t{i}").transform(scored)
     w = model.treeWeights
     aggs = []
-    for k in ROUNDS:
+    for k in rounds:
         margin = sum(F.col(f"_t{i}") * w[i] for i in range(k))
         pred = (margin > 0).cast("double")
         aggs.append(F.sum((pred == F.col("label")).cast("int")).alias(f"r{k}"))
     row = scored.agg(F.count(F.lit(1)).alias("n"), *aggs).first()
-    return {k: (row[f"r{k}"] or 0, row["n"]) for k in ROUNDS}
+    return {k: (row[f"r{k}"] or 0, row["n"]) for k in rounds}
 
 
-def _search(train: DataFrame, pool: ThreadPoolExecutor) -> tuple[int, Setting]:
+def _search(train: DataFrame, pool: ThreadPoolExecutor, grid: Grid) -> tuple[int, Setting]:
     """Mean fold accuracy of every grid point; the best one (first in grid order on ties)."""
-    settings = [Setting(r, d, g) for g, r, d in itertools.product(MIN_GAINS, RATES, DEPTHS)]
+    settings = [Setting(r, d, g) for g, r, d in itertools.product(grid.min_gains, grid.rates, grid.depths)]
 
     def one(job):
         s, f = job
-        model = _gbt(s, max(ROUNDS)).fit(train.where(F.col("fold") != f))
-        return s, f, _prefix_accuracy(model, train.where(F.col("fold") == f))
+        model = _gbt(s, max(grid.rounds)).fit(train.where(F.col("fold") != f))
+        return s, f, _prefix_accuracy(model, train.where(F.col("fold") == f), grid.rounds)
 
     results = list(pool.map(one, [(s, f) for s in settings for f in range(FOLDS)]))
     score: dict[tuple[Setting, int], list[float]] = {}
@@ -103,16 +111,16 @@ def _search(train: DataFrame, pool: ThreadPoolExecutor) -> tuple[int, Setting]:
         for k, (right, n) in acc.items():
             score.setdefault((s, k), []).append(right / n if n else 0.0)
     # Grid order: minimum gain, learning rate, depth, rounds (the last one varying fastest).
-    order = [(s, k) for s in settings for k in ROUNDS]
+    order = [(s, k) for s in settings for k in grid.rounds]
     best = max(order, key=lambda sk: (sum(score[sk]) / len(score[sk]), -order.index(sk)))
     return best[1], best[0]
 
 
-def _evaluate_board(data: DataFrame, board: str, pool: ThreadPoolExecutor) -> tuple:
+def _evaluate_board(data: DataFrame, board: str, pool: ThreadPoolExecutor, grid: Grid) -> tuple:
     rows = data.where(F.col(KEY) == board)
     train = rows.where(F.col("split") == "train").coalesce(1).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rounds, setting = _search(train, pool)
+        rounds, setting = _search(train, pool, grid)
         model = _gbt(setting, rounds).fit(train)
     finally:
         train.unpersist()
@@ -124,11 +132,17 @@ def _evaluate_board(data: DataFrame, board: str, pool: ThreadPoolExecutor) -> tu
 
 
 def industry_model_evaluation(
-    spark: SparkSession, base_dir: str, out_dir: str | None = None, threads: int | None = None
+    spark: SparkSession,
+    base_dir: str,
+    out_dir: str | None = None,
+    threads: int | None = None,
+    grid: Grid = Grid(),
 ) -> DataFrame:
     """Per board: chosen boosted-tree model's validation accuracy and F1, next-day call and score F1 x call.
 
-    Writes the evaluation table and returns it ordered by score, best first.
+    ``grid`` defaults to rounds 3-7, learning rates 0.02/0.01/0.007, depths 3-7 and
+    minimum gains 0.02/0.01/0.007. Writes the evaluation table and returns it ordered
+    by score, best first.
     """
     path = out_dir or output_path(spark, "industry_model_evaluation")
     data = evaluation_frame(spark, base_dir)
@@ -141,7 +155,7 @@ def industry_model_evaluation(
         boards = [r[KEY] for r in counts.where((F.col("train") >= FOLDS) & (F.col("valid") >= 1)).collect()]
         workers = threads or max(2, spark.sparkContext.defaultParallelism)
         with ThreadPoolExecutor(workers) as pool:
-            rows = [_evaluate_board(data, b, pool) for b in sorted(boards)]
+            rows = [_evaluate_board(data, b, pool, grid) for b in sorted(boards)]
     finally:
         data.unpersist()
     schema = "industry string, accuracy double, f1 double, pred double, score double"
