@@ -153,7 +153,8 @@ def industry_model_evaluation(
             F.count(F.when(F.col("split") == "valid", 1)).alias("valid"),
         )
         boards = [r[KEY] for r in counts.where((F.col("train") >= FOLDS) & (F.col("valid") >= 1)).collect()]
-        workers = threads or max(2, spark.sparkContext.defaultParallelism)
+        # The fits are small and bound by job latency, so more threads than cores overlap them.
+        workers = threads or 3 * max(1, spark.sparkContext.defaultParallelism)
         with ThreadPoolExecutor(workers) as pool:
             rows = [_evaluate_board(data, b, pool, grid) for b in sorted(boards)]
     finally:
