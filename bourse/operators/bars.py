@@ -19,8 +19,17 @@ def _c(c) -> Column:
 
 
 def day_start(ts) -> Column:
-    """Midnight of the timestamp's day, keeping the timestamp type (no time-zone shift)."""
-    return F.date_trunc("day", _c(ts))
+    """Midnight of the timestamp's day as a zone-less timestamp.
+
+    Built from the date, never with ``date_trunc``: that returns a zoned timestamp
+    and would read the wall-clock time in the session time zone.
+    """
+    return F.to_date(_c(ts)).cast("timestamp_ntz")
+
+
+def minute_floor(ts) -> Column:
+    """The timestamp truncated to its minute, zone-less."""
+    return F.timestamp_add("MINUTE", minute_of_day(ts), day_start(ts))
 
 
 def minute_of_day(ts) -> Column:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bourse.operators.bars import bar_price, trade_minute_stamp
+from bourse.operators.bars import bar_price, minute_floor, trade_minute_stamp
 from bourse.sources.tables import read_table
 
 
@@ -136,6 +136,6 @@ def intraday_volume_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_distinct_active_symbols(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate number of distinct stocks trading in each clock minute (mergeable HyperLogLog++)."""
     ticks = read_table(spark, base_dir, "ticks")
-    return ticks.groupBy(F.date_trunc("minute", "ts").alias("minute")).agg(
+    return ticks.groupBy(minute_floor("ts").alias("minute")).agg(
         F.approx_count_distinct("symbol", rsd).alias("active")
     )

@@ -11,7 +11,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from bourse.plans import adhoc, daily, ingest, nightly, trades
+from bourse.plans import adhoc, daily, ingest, minutes, nightly, trades
 from tests.helpers import new_base, write_table
 
 
@@ -157,3 +157,21 @@ def test_streaming_bars_equal_batch_bars_with_late_and_repeated_trades(spark):
     got = read_current(spark, f"{run}/bars", ["symbol", "time"]).collect()
     want = trades.ticks_to_minute_bars(spark, base).collect()
     assert sorted(got) == sorted(want)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [trades.ticks_to_minute_bars, trades.daily_vwap, trades.approx_distinct_active_symbols, trades.late_arrival_report,
+     trades.intraday_volume_profile, adhoc.minute_result_json, minutes.minute_resample, minutes.minute_bar_gaps],
+)
+def test_results_do_not_depend_on_session_time_zone(spark, sf_dir, job):
+    """Feed times are zone-less local exchange times; no job may read them through the session zone."""
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = sorted(tuple(r) for r in job(spark, sf_dir).collect())
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        other = sorted(tuple(r) for r in job(spark, sf_dir).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == other
