@@ -136,3 +136,17 @@ def test_ranking_run_keeps_one_partition_per_date(spark):
     assert stored.select("run_date").distinct().count() == 1
     assert spark.read.option("header", True).csv(f"{out}/exports/board_ranking_*").count() == 3
     assert spark.read.parquet(f"{out}/model_quality").where(F.col("accuracy").between(0, 1)).count() == 1
+
+
+def test_save_table_and_read_a_ranking_back(spark, sf_dir):
+    published = rankings.ranking_table_publish(spark, sf_dir, out_dir=tempfile.mkdtemp(prefix="bourse-publish-"))
+    saved = rankings.save_table(spark, published, "board_ranking", database="industry")
+    assert saved.count() == published.count()
+    assert "board_ranking" in [t.name for t in spark.catalog.listTables("industry")]
+    day = published.agg(F.max("run_date")).first()[0]
+    path = tempfile.mkdtemp(prefix="bourse-ranking-")
+    rankings.write_partitions(published, path, "run_date")
+    served = rankings.read_ranking(spark, path, day).collect()
+    scores = [r["score"] for r in served]
+    assert served and all(r["run_date"] == day for r in served)
+    assert [s for s in scores if s is not None] == sorted((s for s in scores if s is not None), reverse=True)
