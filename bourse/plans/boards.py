@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bourse.functions.names import name_key
@@ -94,3 +94,23 @@ def usable_series_report(spark: SparkSession, base_dir: str) -> DataFrame:
     train = F.coalesce("training_rows", F.lit(0))
     status = F.when(bars == 0, "no_bars").when(train == 0, "score_only").otherwise("ok")
     return df.select("board_code", "board_name", bars.alias("bars"), train.alias("training_rows"), status.alias("status"))
+
+
+def board_relative_strength(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each board's daily change against the equal-weighted change of all stocks that day, ranked per day.
+
+    relative = board pct_change - mean stock pct_change of the date; rank 1 is the strongest board
+    (missing changes last, then name). Days without stock changes give a NULL market change.
+    """
+    market = (
+        clean_bars(spark, base_dir, "stock")
+        .where(F.col("pct_change").isNotNull())
+        .groupBy("trade_date")
+        .agg(F.avg("pct_change").alias("market_pct"))
+    )
+    boards = clean_bars(spark, base_dir, "board").select("board_name", "trade_date", F.col("pct_change").alias("board_pct"))
+    df = boards.join(market, "trade_date", "left").withColumn("relative", F.col("board_pct") - F.col("market_pct"))
+    day = Window.partitionBy("trade_date").orderBy(F.col("relative").desc_nulls_last(), F.col("board_name"))
+    return df.select(
+        "board_name", "trade_date", "board_pct", "market_pct", "relative", F.row_number().over(day).alias("rank")
+    )

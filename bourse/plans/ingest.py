@@ -179,3 +179,27 @@ def board_index_text_coercion(spark: SparkSession, base_dir: str, out_dir: str |
     _write(rejected, f"{root}/quarantine")
     _write(dedup_board_quotes(typed), f"{root}/quotes")
     return spark.read.parquet(f"{root}/quotes")
+
+
+def feed_revision_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the daily stock feed revises bars, per stock.
+
+    bars = distinct (symbol, trade_date) keys; revised = keys delivered with more than one
+    distinct row (exact repeats are not revisions); repeats = surplus exact copies;
+    max_revision_hours = longest time between the first and the last delivery of a key.
+    """
+    feed = read_table(spark, base_dir, "stock_daily")
+    copies = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = copies.groupBy("symbol", "trade_date").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.sum(F.col("_n") - 1).alias("repeats"),
+        F.min("fetched_at").alias("first"),
+        F.max("fetched_at").alias("last"),
+    )
+    hours = F.timestamp_diff("MICROSECOND", F.col("first"), F.col("last")) / F.lit(3.6e9)
+    return per_key.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("bars"),
+        F.count(F.when(F.col("versions") > 1, 1)).alias("revised"),
+        F.sum("repeats").alias("repeats"),
+        F.max(hours).alias("max_revision_hours"),
+    )
