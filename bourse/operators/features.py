@@ -32,6 +32,17 @@ def series_window(key: str, order: str = "trade_date") -> Window:
     return Window.partitionBy(key).orderBy(order)
 
 
+def by_series(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition by series key into ``spark.sql.shuffle.partitions`` parts.
+
+    This is the shuffle the series windows need anyway; giving its size explicitly
+    keeps adaptive execution from merging small inputs into one task, which would
+    run every series' window work serially.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, key)
+
+
 def lag_name(metric: str, k: int) -> str:
     return f"{metric}__lag{k}"
 

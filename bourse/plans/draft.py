@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bourse.functions.numbers import direction_flag
-from bourse.operators.features import lag_col, series_window, trailing_mean, trailing_mean_rate, with_lags
+from bourse.operators.features import by_series, lag_col, series_window, trailing_mean, trailing_mean_rate, with_lags
 from bourse.plans.ingest import coerced_board_quotes
 
 KEY = "board_name"
@@ -56,7 +56,7 @@ def with_ema(df: DataFrame, close: str = "close", key: str = KEY, out: str = "EM
 
 def draft_flat(quotes: DataFrame) -> DataFrame:
     """Flat draft features per quote row, plus ``y`` (raw next-day direction) and ``pos``."""
-    df = quotes.select(KEY, "trade_date", *METRICS)
+    df = by_series(quotes.select(KEY, "trade_date", *METRICS), KEY)
     df = with_lags(df, KEY, ["close"], max(max(DRAFT_SMA), max(DRAFT_RATE_SMA) + RATES))
     df = with_lags(df, KEY, [m for m in LAGGED if m != "close"], LAGS)
     w = series_window(KEY)

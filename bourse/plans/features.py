@@ -20,6 +20,7 @@ from bourse.operators.features import (
     lag_col,
     scaled,
     scaled_by_name,
+    by_series,
     shipped_feature_columns,
     shipped_feature_names,
     trailing_mean,
@@ -35,7 +36,7 @@ from bourse.sources.schemas import BAR_METRICS
 
 def lag_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Thirty daily lags of each bar metric per stock, as arrays (element K = K rows earlier)."""
-    bars = clean_bars(spark, base_dir, "stock").select("symbol", "trade_date", *BAR_METRICS)
+    bars = by_series(clean_bars(spark, base_dir, "stock").select("symbol", "trade_date", *BAR_METRICS), "symbol")
     df = with_lags(bars, "symbol", BAR_METRICS, LAGS)
     return df.select(
         "symbol",
@@ -46,7 +47,7 @@ def lag_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sma_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trailing simple moving averages (5..30 rows, today excluded) of each bar metric per stock."""
-    bars = clean_bars(spark, base_dir, "stock").select("symbol", "trade_date", *BAR_METRICS)
+    bars = by_series(clean_bars(spark, base_dir, "stock").select("symbol", "trade_date", *BAR_METRICS), "symbol")
     df = with_lags(bars, "symbol", BAR_METRICS, max(SMA_WINDOWS))
     return df.select(
         "symbol",
@@ -57,7 +58,7 @@ def sma_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sma_rate_shipped(spark: SparkSession, base_dir: str) -> DataFrame:
     """The nightly jobs' moving-average rates: each trailing mean 4 rows back minus 5 rows back."""
-    bars = clean_bars(spark, base_dir, "stock").select("symbol", "trade_date", *BAR_METRICS)
+    bars = by_series(clean_bars(spark, base_dir, "stock").select("symbol", "trade_date", *BAR_METRICS), "symbol")
     df = with_lags(bars, "symbol", BAR_METRICS, MAX_LAG)
     return df.select(
         "symbol",
@@ -80,7 +81,7 @@ def scaled_flat(bars: DataFrame, key: str) -> DataFrame:
     Two window operators over the same partitioning (series key): the first makes
     lags and the next close, the second the per-series quartiles. One shuffle.
     """
-    base = bars.select(key, "trade_date", *BAR_METRICS)
+    base = by_series(bars.select(key, "trade_date", *BAR_METRICS), key)
     df = with_next_row(with_lags(base, key, BAR_METRICS, MAX_LAG), key, ["close"])
     cols = {}
     for m in BAR_METRICS:
