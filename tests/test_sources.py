@@ -29,3 +29,12 @@ def test_positional_minute_frame_feeds_the_query_service(spark):
     assert bars.columns == ["symbol", "time", "open", "close", "high", "low", "volumn", "amount", "price"]
     rows = query_bars(spark, bars, "time, close", ["close > open"], symbol="700000").collect()
     assert [r["close"] for r in rows] == [10.1]
+
+
+def test_command_line_runs_a_job(spark, sf_dir, tmp_path):
+    from bourse.__main__ import find_job, main
+
+    assert find_job("ranking_read").__name__ == "ranking_read"
+    out = str(tmp_path / "ranking")
+    assert main(["ranking_read", sf_dir, "--out", out]) == 0
+    assert spark.read.parquet(out).columns == ["rank", "name", "score"]
