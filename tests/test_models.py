@@ -150,3 +150,5 @@ def test_save_table_and_read_a_ranking_back(spark, sf_dir):
     scores = [r["score"] for r in served]
     assert served and all(r["run_date"] == day for r in served)
     assert [s for s in scores if s is not None] == sorted((s for s in scores if s is not None), reverse=True)
+    records = rankings.ranking_records(spark, path, day, limit=2)
+    assert records == [r.asDict() for r in served[:2]]
