@@ -165,3 +165,12 @@ def daily_bar_upsert(feed: DataFrame, table: str, checkpoint: str, **kw) -> Stre
         log.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{table}_log/batch={batch_id}")
 
     return start(feed, "daily_bar_upsert", checkpoint, merge, output_mode="append", **kw)
+
+
+def last_merged_fetched_at(spark: SparkSession, table: str):
+    """The latest ``fetched_at`` merged so far by :func:`daily_bar_upsert` into ``table`` (None before any batch)."""
+    try:
+        log = spark.read.parquet(f"{table}_log")
+    except Exception:
+        return None
+    return log.agg(F.max("last_fetched_at")).first()[0]

@@ -175,3 +175,55 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf_dir, job):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert utc == other
+
+
+def test_keyed_table_resolves_and_compacts(spark):
+    """Made-up deliveries of two minutes written by three batches: later or larger-close rows win."""
+    from bourse.streaming.keyed_table import batch_writer, compact, read_current
+
+    t = datetime.datetime(2024, 1, 2, 9, 31)
+    cols = "symbol string, time timestamp_ntz, close double, ingested_at timestamp_ntz"
+    batches = [
+        [("700000", t, 10.0, t), ("700001", t, 5.0, t)],
+        [("700000", t, 11.0, t + datetime.timedelta(minutes=3))],
+        [("700000", t, 12.0, t + datetime.timedelta(minutes=1)), ("700001", t, 6.0, t)],
+    ]
+    path = tempfile.mkdtemp(prefix="bourse-keyed-")
+    write = batch_writer(path)
+    for i, rows in enumerate(batches):
+        write(spark.createDataFrame(rows, cols), i)
+    write(spark.createDataFrame(batches[1], cols), 1)  # a replayed batch replaces its own folder
+    current = {r["symbol"]: r["close"] for r in read_current(spark, path, ["symbol", "time"], ["ingested_at", "close"]).collect()}
+    assert current == {"700000": 11.0, "700001": 6.0}
+    folded = compact(spark, path, tempfile.mkdtemp(prefix="bourse-compact-"), ["symbol", "time"], ["ingested_at", "close"])
+    assert sorted((r["symbol"], r["close"]) for r in folded.collect()) == [("700000", 11.0), ("700001", 6.0)]
+
+
+def test_daily_upsert_applies_late_revisions_across_restarts(spark):
+    """Made-up daily feed in three files: a bar, its late revision, and a replayed copy."""
+    from bourse.operators.cleaning import DAILY_ORDER
+    from bourse.plans.bars import clean_bars
+    from bourse.sources.tables import read_feed_stream
+    from bourse.streaming import jobs
+    from bourse.streaming.keyed_table import read_current
+
+    f0 = datetime.datetime(2024, 1, 2, 16, 0)
+    base_row = {"symbol": "700000", "trade_date": datetime.date(2024, 1, 2), "open": 10.0, "close": 10.5, "high": 11.0,
+                "low": 9.5, "volume": 100.0, "amount": 1000.0, "amplitude": 1.0, "pct_change": 0.5,
+                "change_amt": 0.05, "turnover": 0.1, "fetched_at": f0}
+    other = dict(base_row, symbol="700001", close=20.0)
+    revised = dict(base_row, close=10.7, volume=120.0, fetched_at=f0 + datetime.timedelta(days=2))
+    files = [[base_row, other], [revised], [base_row]]
+    landing = tempfile.mkdtemp(prefix="bourse-daily-landing-")
+    table, ckpt = tempfile.mkdtemp(prefix="bourse-daily-") + "/bars", tempfile.mkdtemp(prefix="bourse-ckpt-")
+    assert jobs.last_merged_fetched_at(spark, table) is None
+    for i, rows in enumerate(files):
+        sub = tempfile.mkdtemp(prefix="bourse-file-")
+        write_table(sub, "stock_daily", rows)
+        os.replace(f"{sub}/stock_daily.parquet", f"{landing}/part-{i}.parquet")
+        jobs.daily_bar_upsert(read_feed_stream(spark, landing, "stock_daily", 1), table, ckpt).awaitTermination()
+    got = read_current(spark, table, ["symbol", "trade_date"], list(DAILY_ORDER)).collect()
+    base = new_base()
+    write_table(base, "stock_daily", [r for f in files for r in f])
+    assert sorted(got) == sorted(clean_bars(spark, base, "stock").collect())
+    assert jobs.last_merged_fetched_at(spark, table) == revised["fetched_at"]
