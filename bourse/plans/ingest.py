@@ -25,11 +25,12 @@ from bourse.sources.tables import read_table
 
 
 def _write(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    writer = df.write.mode("overwrite")
+    """Overwrite the table at ``path``; a partitioned table is rebalanced by its partition column first,
+    so each partition gets a few right-sized files (adaptive execution splits skewed ones)."""
     if partition_by:
-        df = df.sortWithinPartitions(partition_by)
-        writer = df.write.mode("overwrite").partitionBy(partition_by)
-    writer.parquet(path)
+        df.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def _daily_ingest(spark: SparkSession, base_dir: str, table: str, key: str, out_dir: str | None) -> DataFrame:
