@@ -19,8 +19,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bourse.functions.numbers import direction_flag
-
 LAGS = 30
 SMA_WINDOWS = (5, 10, 15, 20, 25, 30)
 # The shipped rate feature compares the trailing average 4 rows back with 5 rows back.
@@ -115,14 +113,6 @@ def with_next_row(df: DataFrame, key: str, cols: Sequence[str], order: str = "tr
     return df.withColumns(out)
 
 
-def raw_label(key: str, df: DataFrame, order: str = "trade_date") -> DataFrame:
-    """Add ``y``: direction flag of the next row from raw closes, NULL on the last row."""
-    w = series_window(key, order)
-    nxt = F.lead("close", 1).over(w)
-    has_next = F.lead(F.lit(True), 1).over(w).isNotNull()
-    return df.withColumn("y", F.when(has_next, direction_flag(nxt, F.col("close"))))
-
-
 # ---------------------------------------------------------------- robust scaling
 
 QUARTILES = [0.25, 0.5, 0.75]
@@ -153,4 +143,5 @@ def with_quartiles(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
     of the feature window: no join and no second shuffle.
     """
     over = f"OVER (PARTITION BY `{key}`)"
-    return df.withColumns({f"{c}__q": F.expr(f"percentile(`{c}`, array(0.25, 0.5, 0.75)) {over}") for c in cols})
+    levels = ", ".join(str(q) for q in QUARTILES)
+    return df.withColumns({f"{c}__q": F.expr(f"percentile(`{c}`, array({levels})) {over}") for c in cols})
