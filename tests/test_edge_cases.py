@@ -93,3 +93,39 @@ def test_monotone_series_lags_and_means(spark):
     lags = features.lag_features(spark, base).orderBy("trade_date").collect()
     assert lags[-1]["close_lags"][:3] == [39.0, 38.0, 37.0]
     assert lags[0]["close_lags"] == [None] * 30
+
+
+def test_metrics_without_rows_are_zero(spark):
+    df = spark.createDataFrame([], "prediction double, label double")
+    m = classification_metrics(df, "prediction", "label").first()
+    assert (m["rows"], m["accuracy"], m["f1"], m["macro_f1"]) == (0, 0.0, 0.0, 0.0)
+
+
+def _board_rows(n, close_of):
+    return [
+        {"board_name": "Only Board", "trade_date": day(i), "open": 10.0, "close": close_of(i), "high": 11.0, "low": 9.0,
+         "volume": 100.0 + i, "amount": 1000.0 + i, "amplitude": 1.0 + i % 3, "pct_change": 0.1, "change_amt": 0.01,
+         "turnover": 0.2 + i % 4, "fetched_at": datetime.datetime(2024, 6, 1)}
+        for i in range(n)
+    ]
+
+
+def test_training_without_complete_rows_says_so(spark):
+    from bourse.plans import nightly
+
+    base = new_base()
+    write_table(base, "board_daily", _board_rows(30, lambda i: 10.0 + i))
+    with pytest.raises(ValueError, match="no complete training rows"):
+        nightly.forest_training(spark, base, trees=2, depth=2, model_dir=new_base())
+
+
+def test_one_class_training_still_scores_probabilities(spark):
+    from bourse.plans import nightly
+
+    base = new_base()
+    # A steadily rising made-up board: every raw label is a rise.
+    write_table(base, "board_daily", _board_rows(80, lambda i: 10.0 + i))
+    model_dir = new_base()
+    nightly.forest_training(spark, base, trees=2, depth=2, model_dir=model_dir)
+    rows = nightly.latest_probability_scoring(spark, base, model_dir=model_dir).collect()
+    assert len(rows) == 1 and 0.0 <= rows[0]["probability"] <= 1.0
