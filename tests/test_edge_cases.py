@@ -117,6 +117,8 @@ def test_training_without_complete_rows_says_so(spark):
     write_table(base, "board_daily", _board_rows(30, lambda i: 10.0 + i))
     with pytest.raises(ValueError, match="no complete training rows"):
         nightly.forest_training(spark, base, trees=2, depth=2, model_dir=new_base())
+    with pytest.raises(ValueError, match="no complete training rows"):
+        nightly.grid_search_cv(spark, base, trees=(2,), depths=(2,))
 
 
 def test_one_class_training_still_scores_probabilities(spark):
