@@ -43,10 +43,11 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
-def split_words(texts: pa.Array) -> Words:
+def split_words(texts: pa.Array, space: np.ndarray = SPACE) -> Words:
     """Words are runs of anything but space, tab, line feed, vertical tab, form feed and carriage return.
 
-    ``first`` has one entry more than there are texts, so text i holds words first[i]:first[i + 1].
+    ``space`` may name other bytes (lower-cased) that part words, the space among them. ``first`` has one entry more
+    than there are texts, so text i holds words first[i]:first[i + 1].
     """
     if not len(texts):
         none = np.zeros(0, np.int64)
@@ -55,7 +56,7 @@ def split_words(texts: pa.Array) -> Words:
     _, offsets, data = spaced.buffers()
     offset = np.frombuffer(offsets, np.int32)[spaced.offset : spaced.offset + len(spaced) + 1].astype(np.int64)
     data = LOWER[np.frombuffer(data, np.uint8)[: offset[-1]]]
-    space = SPACE[data]
+    space = space[data]
     edge = np.flatnonzero(space[1:] != space[:-1]) + 1
     if not space[0]:
         edge = np.concatenate([[0], edge])
