@@ -25,7 +25,7 @@ from bourse.llm.text import gather, text_slices
 TOKENIZER = "word_bpe_49k.json"
 LENGTH = 2048
 END = 1  # the id after every document
-REMEMBERED = 800_000  # distinct words after which a worker's memory starts anew
+REMEMBERED = 1_200_000  # distinct words after which a worker's memory starts anew
 
 SENTENCE_CUT = 2.0  # what a cut inside a document costs, in tokens of padding: at the end of a sentence,
 INNER_CUT = 24.0  # and elsewhere
@@ -121,13 +121,15 @@ def best_cuts(places: np.ndarray, cost: np.ndarray, length: int = LENGTH) -> np.
 
 def cut_places(first: np.ndarray, sentences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places at which a stream may be cut, and what each costs; long sentences get places inside."""
-    places = np.union1d(first, sentences)
-    gap = np.diff(places)
-    more = (gap - 1) // INNER_GAP
+    cost = np.full(first[-1] + 1, np.inf, np.float32)
+    cost[sentences] = SENTENCE_CUT
+    cost[first] = 0
+    places = np.flatnonzero(cost < np.inf)
+    more = (np.diff(places) - 1) // INNER_GAP
     inner = np.repeat(places[:-1], more) + INNER_GAP * (1 + np.arange(more.sum()) - np.repeat(np.cumsum(more) - more, more))
-    every = np.union1d(places, inner)
-    cost = np.where(np.isin(every, first), 0.0, np.where(np.isin(every, sentences), SENTENCE_CUT, INNER_CUT))
-    return every, cost
+    cost[inner] = INNER_CUT
+    places = np.flatnonzero(cost < np.inf)
+    return places, cost[places]
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
