@@ -56,7 +56,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents below ``sf_dir``; each result is a table in the shared folder."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    folder = output_path(spark, "corpus", uuid.uuid4().hex)
+    folder = output_path(spark, sf_dir, "corpus", uuid.uuid4().hex)
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
