@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # A plain decimal with optional sign and optional exponent, e.g. '12', '-0.5', '.5', '1.2e3'.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Infinity as the second provider writes it.
-INF_PATTERN = r"^[+-]?inf$"
+INF_PATTERN = r"^-?inf$"
 
 
 def _col(c) -> Column:
@@ -40,8 +40,14 @@ def safe_ratio(num, den) -> Column:
 def direction_flag(cur, prev) -> Column:
     """1 when (cur - prev) / cur >= 0, else 0.
 
-    A zero ``cur`` gives 1 only if cur > prev; any NULL gives 0.
+    A zero ``cur`` gives 1 only if cur > prev; any NULL, and a ratio that is not a number (an infinite ``cur``), gives 0.
     """
     c, p = _col(cur), _col(prev)
-    flag = F.when(c == 0, c > p).otherwise((c - p) / c >= 0)
+    ratio = (c - p) / c
+    flag = F.when(c == 0, c > p).otherwise((ratio >= 0) & ~F.isnan(ratio))
     return F.coalesce(flag, F.lit(False)).cast("int")
+
+
+def all_present(columns) -> Column:
+    """Whether none of many columns of one type is NULL, as one flat test however many there are."""
+    return ~F.exists(F.array(*columns), lambda v: v.isNull())
