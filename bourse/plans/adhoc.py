@@ -4,7 +4,10 @@ A caller names a stock, a time range, a bar size, a projection (``target``: any
 select-list text -- columns, expressions, aggregates, window expressions) and a
 list of condition texts. The bars are read with an explicit schema, narrowed by
 symbol and time (these predicates reach the parquet scan), filtered by the
-conditions, registered as a view and queried with ``SELECT <target> FROM <view>``.
+conditions, registered as a view of the call's own and queried with ``SELECT <target>``.
+
+The projection must parse as the arguments of one expression, so it cannot name other
+tables, and neither it nor a condition may hold a subquery.
 
 Each condition is parsed on its own and the parsed conditions are AND-ed, so an
 element containing ``or`` stays one unit, and text that is not a single
@@ -18,6 +21,8 @@ Repeated deliveries of the same bar (identical rows) count once.
 from __future__ import annotations
 
 import re
+import threading
+import uuid
 from collections.abc import Sequence
 from contextlib import contextmanager
 from functools import reduce
@@ -29,18 +34,28 @@ from bourse.operators.bars import resample_bars
 from bourse.plans.ingest import latest_minute_bars
 from bourse.sources.tables import read_table
 
-DEFAULT_VIEW = "minute_bars_view"
+_QUOTED = re.compile(r"'(?:[^'\\]|\\.)*'|\"(?:[^\"\\]|\\.)*\"|`[^`]*`|--[^\n]*|/\*.*?\*/", re.DOTALL)
+_SUBQUERY = re.compile(r"\(\s*(select|with|table|values|from|map|reduce)\b", re.IGNORECASE)
+_ANALYSIS = threading.Lock()  # callers share the session's settings
+
+
+def _checked(text: str) -> str:
+    """Caller text without subqueries; quoted text and comments are not looked at."""
+    if _SUBQUERY.search(_QUOTED.sub(" ", text)):
+        raise ValueError("subqueries are not allowed")
+    return text
 
 
 @contextmanager
 def _null_on_error(spark: SparkSession):
     """Analyse caller SQL with non-ANSI arithmetic (x / 0 is NULL); the setting is restored after."""
-    old = spark.conf.get("spark.sql.ansi.enabled")
-    spark.conf.set("spark.sql.ansi.enabled", "false")
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.ansi.enabled", old)
+    with _ANALYSIS:
+        old = spark.conf.get("spark.sql.ansi.enabled")
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        try:
+            yield
+        finally:
+            spark.conf.set("spark.sql.ansi.enabled", old)
 
 
 def query_bars(
@@ -52,10 +67,9 @@ def query_bars(
     start: str | None = None,
     end: str | None = None,
     period: int = 1,
-    view: str = DEFAULT_VIEW,
 ) -> DataFrame:
     """Run one ad-hoc query over minute bars; ``start`` and ``end`` are inclusive."""
-    if not target or ";" in target:
+    if not target or not target.strip():
         raise ValueError("target must be one select list")
     df = bars.distinct()
     if symbol is not None:
@@ -68,11 +82,16 @@ def query_bars(
         # Coarser bars are built from the latest delivery of each one-minute bar.
         df = resample_bars(latest_minute_bars(df), period)
     with _null_on_error(spark):
-        conds = [F.expr(c) for c in (conditions or [])]
+        F.expr(f"struct({_checked(target)}\n)")  # refuses anything but a select list
+        conds = [F.expr(_checked(c)) for c in (conditions or [])]
         if conds:
             df = df.where(reduce(lambda a, b: a & b, conds))
+        view = f"minute_bars_{uuid.uuid4().hex}"
         df.createOrReplaceTempView(view)
-        return spark.sql(f"SELECT {target} FROM {view}")
+        try:
+            return spark.sql(f"SELECT {target}\nFROM {view}")
+        finally:
+            spark.catalog.dropTempView(view)
 
 
 def minute_bars(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -140,36 +159,31 @@ def minute_window_expression(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-_SAFE_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
-
-
-def column_json(df: DataFrame, order: Sequence[str]) -> DataFrame:
+def column_json(df: DataFrame, order: Sequence[str] = ()) -> DataFrame:
     """A result as one row holding column-oriented JSON text: {"col": {"0": v, "1": v, ...}, ...}.
 
-    Rows are numbered 0, 1, ... in ``order``; timestamps become milliseconds since
+    Rows are numbered 0, 1, ... in ``order``, or by all columns without one; timestamps become milliseconds since
     1970-01-01 00:00 read as UTC. The answer is a single text by definition, so this
     is for bounded results (one stock and range), never for whole tables.
     """
-    cols = df.columns
-    for c in cols:
-        if not _SAFE_NAME.match(c):
-            raise ValueError(f"column name not usable as JSON key: {c}")
+    names = df.columns
+    cols = [f"_c{i}" for i in range(len(names))]
+    places = [names.index(c) for c in order] or range(len(names))
+    plain = df.toDF(*cols)
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-    def value(c: str):
-        dtype = dict(df.dtypes)[c]
-        if dtype.startswith("timestamp"):
-            return F.timestamp_diff("MILLISECOND", epoch, F.col(c).cast("timestamp_ntz"))
-        return F.col(c)
-
-    numbered = df.select(
-        (F.row_number().over(Window.orderBy(*order)) - 1)
-        .cast("string")
-        .alias("_i"),
-        *[value(c).alias(c) for c in cols],
-    )
+    values = [
+        F.timestamp_diff("MILLISECOND", epoch, F.col(c).cast("timestamp_ntz")) if kind.startswith("timestamp") else F.col(c)
+        for c, kind in plain.dtypes
+    ]
+    number = (F.row_number().over(Window.orderBy(*[cols[i] for i in places])) - 1).cast("string")
+    numbered = plain.select(number.alias("_i"), *[v.alias(c) for v, c in zip(values, cols)])
     maps = numbered.agg(*[F.map_from_entries(F.collect_list(F.struct("_i", c))).alias(c) for c in cols])
-    return maps.select(F.to_json(F.struct(*cols)).alias("result"))
+    return maps.select(F.to_json(F.struct(*[F.col(c).alias(n) for c, n in zip(cols, names)])).alias("result"))
+
+
+def query_bars_json(spark: SparkSession, bars: DataFrame, target: str, *args, **options) -> str:
+    """The answer to one request as JSON text, for any projection; see :func:`query_bars` and :func:`column_json`."""
+    return column_json(query_bars(spark, bars, target, *args, **options)).first()["result"]
 
 
 def minute_result_json(spark: SparkSession, base_dir: str) -> DataFrame:

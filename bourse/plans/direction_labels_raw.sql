@@ -13,10 +13,10 @@ z AS (SELECT s.board_name, s.trade_date, s.close, s.prev, (s.close - q.qc[2]) /
 f AS (SELECT board_name, trade_date,
         CASE WHEN close IS NULL OR prev IS NULL THEN 0
             WHEN close = 0 THEN CASE WHEN close > prev THEN 1 ELSE 0 END
-            WHEN (close - prev) / close >= 0 THEN 1 ELSE 0 END AS f_raw,
+            WHEN (close - prev) / close >= 0 AND NOT isnan((close - prev) / close) THEN 1 ELSE 0 END AS f_raw,
         CASE WHEN sc IS NULL OR sp IS NULL THEN 0
             WHEN sc = 0 THEN CASE WHEN sc > sp THEN 1 ELSE 0 END
-            WHEN (sc - sp) / sc >= 0 THEN 1 ELSE 0 END AS f_scaled
+            WHEN (sc - sp) / sc >= 0 AND NOT isnan((sc - sp) / sc) THEN 1 ELSE 0 END AS f_scaled
       FROM z),
 l AS (SELECT board_name, trade_date, f_raw,
         CAST(lead(f_raw) OVER (PARTITION BY board_name ORDER BY trade_date) AS INTEGER) AS y_raw,

@@ -8,10 +8,10 @@ the first three quarters of each board's complete rows for training.
 
 The exponential average with smoothing 0.1 and adjusted weights is
 ``sum 0.9^(i-1-j) close_j / sum 0.9^(i-1-j)`` over earlier non-NULL closes. It equals
-the average "as of" the last non-NULL close before row i, and that one is computed
-over a 400-row frame: older weights are below 0.9^400 (about 5e-19) of the newest,
-far under double precision. So it is exact to rounding with a bounded frame and
-no recurrence.
+the average "as of" the last non-NULL close before row i. Both sums run over the rows
+of a block, with weights rebased per block so that they never overflow, and carry on
+the totals of the block before. Finite closes of older blocks weigh less than 1e-22 of
+the newest, far under double precision; infinite ones are carried on for good.
 """
 
 from __future__ import annotations
@@ -19,14 +19,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bourse.functions.numbers import direction_flag
+from bourse.functions.numbers import all_present, direction_flag
 from bourse.operators.features import by_series, lag_col, series_window, trailing_mean, trailing_mean_rate, with_lags
 from bourse.plans.ingest import coerced_board_quotes
 
 KEY = "board_name"
 METRICS = ["close", "open", "high", "low", "volume", "amount"]
 SMOOTHING_DECAY = 0.9
-EMA_FRAME = 400
+EMA_BLOCK = 500  # rows over which weights are summed before they are rebased
 DRAFT_SMA = (5, 10, 12, 15, 20, 30)
 DRAFT_RATE_SMA = (10, 5, 15)
 RATES = 5
@@ -39,19 +39,22 @@ def with_ema(df: DataFrame, close: str = "close", key: str = KEY, out: str = "EM
     """Add ``out``: the exponential average of ``close`` over earlier rows (NULL before any close)."""
     w = series_window(key)
     df = df.withColumn("_pos", F.row_number().over(w))
-    frame = w.rowsBetween(-(EMA_FRAME - 1), 0)
-    points = F.collect_list(F.when(F.col(close).isNotNull(), F.struct(F.col("_pos").alias("p"), F.col(close).alias("v"))))
-    acc0 = F.struct(F.lit(0.0).alias("num"), F.lit(0.0).alias("den"))
+    df = df.withColumn("_block", F.floor(F.col("_pos") / EMA_BLOCK)).withColumn("_at", F.col("_pos") % EMA_BLOCK)
+    weight = F.when(F.col(close).isNotNull(), F.pow(F.lit(SMOOTHING_DECAY), -F.col("_at")))
+    endless = F.when(F.abs(close) == float("inf"), F.col(close))
+    finite = F.when(endless.isNull(), F.col(close))
+    inside = Window.partitionBy(key, "_block").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(key).orderBy("_block").rangeBetween(-1, -1)
 
-    def merge(acc, x):
-        wt = F.pow(F.lit(SMOOTHING_DECAY), F.col("_pos") - x["p"])
-        return F.struct((acc["num"] + wt * x["v"]).alias("num"), (acc["den"] + wt).alias("den"))
+    def total(value):
+        earlier = F.coalesce(F.sum(value).over(before), F.lit(0.0)) * SMOOTHING_DECAY**EMA_BLOCK
+        return F.coalesce(F.sum(value).over(inside), F.lit(0.0)) + earlier
 
     # EMA "as of" this row, defined on rows with a close; carried forward to later rows.
-    as_of = F.when(F.col(close).isNotNull(), F.aggregate(points.over(frame), acc0, merge, lambda a: a["num"] / a["den"]))
-    df = df.withColumn("_ema_here", as_of)
+    seen = F.coalesce(F.sum(endless).over(w.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0.0))
+    df = df.withColumn("_ema_here", F.when(F.col(close).isNotNull(), total(weight * finite) / total(weight) + seen))
     prev = F.last("_ema_here", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    return df.withColumn(out, prev).drop("_pos", "_ema_here")
+    return df.withColumn(out, prev).drop("_pos", "_block", "_at", "_ema_here")
 
 
 def draft_flat(quotes: DataFrame) -> DataFrame:
@@ -116,10 +119,7 @@ def draft_feature_set(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def with_chronological_split(df: DataFrame) -> DataFrame:
     """Complete rows only, with ``split``: 'train' for positions up to floor(complete rows x 0.75)."""
-    complete = F.lit(True)
-    for c in DRAFT_FEATURES + ["y"]:
-        complete = complete & F.col(c).isNotNull()
-    rows = df.where(complete)
+    rows = df.where(all_present(DRAFT_FEATURES) & F.col("y").isNotNull())
     n = F.count(F.lit(1)).over(Window.partitionBy(KEY))
     cut = F.floor(n * TRAIN_SHARE)
     return rows.withColumn("split", F.when(F.col("pos") <= cut, "train").otherwise("valid"))

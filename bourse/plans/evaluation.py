@@ -1,42 +1,24 @@
-"""Per-board evaluation of boosted-tree direction models on the exploratory feature set.
+"""Evaluation of a boosted-tree direction model, board by board, on the exploratory feature set.
 
-For every board of the second provider: the exploratory features and raw-close
-label, the chronological split (first three quarters of the complete rows train),
-a gradient-boosted tree classifier chosen by 5-fold cross-validated accuracy on
-the train rows, its accuracy and F1 of class 1 on the validation rows, its 0/1
-call for the board's latest row, and the composite score F1 x call.
-
-The model search is a driver-side loop of ``pyspark.ml`` fits over Spark
-DataFrames, run concurrently from a thread pool (Spark schedules jobs from many
-threads). Boosting without subsampling is deterministic, so the first k trees of a
-7-round model are exactly the k-round model: one fit per (learning rate, depth,
-minimum gain, fold) scores all five round counts. Folds are stratified by label
-and contiguous in time within each label. Quotes written as infinity are kept
-as the largest finite value, which a tree split treats the same way.
+One gradient-boosted tree classifier learns from the train rows of all boards of the second provider (the first three
+quarters of each board's complete rows). Accuracy and F1 of class 1 on the validation rows, the 0/1 call for the latest
+row and the composite score F1 x call are then reported per board by grouped aggregations, so the number of fits does not
+grow with the number of boards. Quotes written as infinity are kept as the largest finite value, which a tree split
+treats the same way.
 """
 
 from __future__ import annotations
 
-import itertools
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
-
-from pyspark import StorageLevel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bourse.operators.metrics import classification_metrics
-from bourse.operators.models import assemble
+from bourse.operators.models import assemble, binary_label
 from bourse.plans.draft import DRAFT_FEATURES, KEY, draft_features, with_chronological_split
 from bourse.session import output_path
 
-# The search grid: boosting rounds, learning rates, tree depths and minimum split gains.
-ROUNDS = (3, 4, 5, 6, 7)
-RATES = (0.02, 0.01, 0.007)
-DEPTHS = (3, 4, 5, 6, 7)
-MIN_GAINS = (0.02, 0.01, 0.007)
-FOLDS = 5
+ROUNDS, RATE, DEPTH, MIN_GAIN = 7, 0.02, 5, 0.007
 MAX_FINITE = 1.7976931348623157e308
 
 
@@ -47,118 +29,36 @@ def _finite(c: str):
 
 
 def evaluation_frame(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Assembled rows of every board: train/valid rows with folds, plus each board's latest row."""
+    """Assembled rows of every board: train and valid rows, plus each board's latest row."""
     flat = draft_features(spark, base_dir)
     flat = flat.select(KEY, "trade_date", "pos", "y", *[_finite(c).alias(c) for c in DRAFT_FEATURES])
     last = F.max("pos").over(Window.partitionBy(KEY))
     latest = flat.withColumn("_last", last).where(F.col("pos") == F.col("_last")).withColumn("split", F.lit("latest"))
-    rows = with_chronological_split(flat)
-    by_label = Window.partitionBy(KEY, "split", "y")
-    rn = F.row_number().over(by_label.orderBy("trade_date")) - 1
-    rows = rows.withColumn("fold", F.floor(rn * FOLDS / F.count(F.lit(1)).over(by_label)).cast("int"))
-    both = rows.unionByName(latest.drop("_last").withColumn("fold", F.lit(-1)))
-    return assemble(both, DRAFT_FEATURES).select(
-        KEY, "trade_date", "split", "fold", "features", F.col("y").cast("double").alias("label")
-    )
-
-
-@dataclass(frozen=True)
-class Setting:
-    rate: float
-    depth: int
-    min_gain: float
-
-
-@dataclass(frozen=True)
-class Grid:
-    rounds: tuple = ROUNDS
-    rates: tuple = RATES
-    depths: tuple = DEPTHS
-    min_gains: tuple = MIN_GAINS
-
-
-def _gbt(s: Setting, rounds: int) -> GBTClassifier:
-    return GBTClassifier(maxIter=rounds, stepSize=s.rate, maxDepth=s.depth, minInfoGain=s.min_gain, seed=7)
-
-
-def _prefix_accuracy(model, rows: DataFrame, rounds) -> dict[int, tuple[int, int]]:
-    """(right, total) of the first k trees of ``model`` on ``rows`` for each k in ``rounds``."""
-    scored = rows
-    for i, tree in enumerate(model.trees):
-        scored = tree.copy().setPredictionCol(f"_t{i}").transform(scored)
-    w = model.treeWeights
-    aggs = []
-    for k in rounds:
-        margin = sum(F.col(f"_t{i}") * w[i] for i in range(k))
-        pred = (margin > 0).cast("double")
-        aggs.append(F.sum((pred == F.col("label")).cast("int")).alias(f"r{k}"))
-    row = scored.agg(F.count(F.lit(1)).alias("n"), *aggs).first()
-    return {k: (row[f"r{k}"] or 0, row["n"]) for k in rounds}
-
-
-def _search(train: DataFrame, pool: ThreadPoolExecutor, grid: Grid) -> tuple[int, Setting]:
-    """Mean fold accuracy of every grid point; the best one (first in grid order on ties)."""
-    settings = [Setting(r, d, g) for g, r, d in itertools.product(grid.min_gains, grid.rates, grid.depths)]
-
-    def one(job):
-        s, f = job
-        model = _gbt(s, max(grid.rounds)).fit(train.where(F.col("fold") != f))
-        return s, f, _prefix_accuracy(model, train.where(F.col("fold") == f), grid.rounds)
-
-    results = list(pool.map(one, [(s, f) for s in settings for f in range(FOLDS)]))
-    score: dict[tuple[Setting, int], list[float]] = {}
-    for s, _, acc in results:
-        for k, (right, n) in acc.items():
-            score.setdefault((s, k), []).append(right / n if n else 0.0)
-    # Grid order: minimum gain, learning rate, depth, rounds (the last one varying fastest).
-    order = [(s, k) for s in settings for k in grid.rounds]
-    best = max(order, key=lambda sk: (sum(score[sk]) / len(score[sk]), -order.index(sk)))
-    return best[1], best[0]
-
-
-def _evaluate_board(data: DataFrame, board: str, pool: ThreadPoolExecutor, grid: Grid) -> tuple:
-    rows = data.where(F.col(KEY) == board)
-    train = rows.where(F.col("split") == "train").coalesce(1).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rounds, setting = _search(train, pool, grid)
-        model = _gbt(setting, rounds).fit(train)
-    finally:
-        train.unpersist()
-    valid = model.transform(rows.where(F.col("split") == "valid"))
-    m = classification_metrics(valid, "prediction", "label").first()
-    latest = model.transform(rows.where(F.col("split") == "latest")).first()
-    pred = float(latest["prediction"]) if latest else 0.0
-    return board, float(m["accuracy"]), float(m["f1"]), pred, float(m["f1"]) * pred
+    both = with_chronological_split(flat).unionByName(latest.drop("_last"))
+    return assemble(both, DRAFT_FEATURES).select(KEY, "split", "features", binary_label("y"))
 
 
 def industry_model_evaluation(
     spark: SparkSession,
     base_dir: str,
     out_dir: str | None = None,
-    threads: int | None = None,
-    grid: Grid = Grid(),
+    rounds: int = ROUNDS,
+    rate: float = RATE,
+    depth: int = DEPTH,
+    min_gain: float = MIN_GAIN,
 ) -> DataFrame:
-    """Per board: chosen boosted-tree model's validation accuracy and F1, next-day call and score F1 x call.
-
-    ``grid`` defaults to rounds 3-7, learning rates 0.02/0.01/0.007, depths 3-7 and
-    minimum gains 0.02/0.01/0.007. Writes the evaluation table and returns it ordered
-    by score, best first.
-    """
-    path = out_dir or output_path(spark, "industry_model_evaluation")
-    data = evaluation_frame(spark, base_dir)
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = data.groupBy(KEY).agg(
-            F.count(F.when(F.col("split") == "train", 1)).alias("train"),
-            F.count(F.when(F.col("split") == "valid", 1)).alias("valid"),
-        )
-        boards = [r[KEY] for r in counts.where((F.col("train") >= FOLDS) & (F.col("valid") >= 1)).collect()]
-        # The fits are small and bound by job latency, so more threads than cores overlap them.
-        workers = threads or 3 * max(1, spark.sparkContext.defaultParallelism)
-        with ThreadPoolExecutor(workers) as pool:
-            rows = [_evaluate_board(data, b, pool, grid) for b in sorted(boards)]
-    finally:
-        data.unpersist()
-    schema = "industry string, accuracy double, f1 double, pred double, score double"
-    spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).orderBy(F.col("score").desc(), F.col("industry"))
+    """Per board: the pooled model's validation accuracy and F1, next-day call and score F1 x call, best first."""
+    path = out_dir or output_path(spark, base_dir, "industry_model_evaluation")
+    evaluation_frame(spark, base_dir).write.mode("overwrite").parquet(f"{path}/rows")
+    data = spark.read.parquet(f"{path}/rows")
+    train = data.where("split = 'train'")
+    if train.isEmpty():
+        raise ValueError("no complete training rows: every row lacks a feature or its label")
+    model = GBTClassifier(maxIter=rounds, stepSize=rate, maxDepth=depth, minInfoGain=min_gain, seed=7).fit(train)
+    quality = classification_metrics(model.transform(data.where("split = 'valid'")), "prediction", "label", [KEY])
+    calls = model.transform(data.where("split = 'latest'")).select(KEY, F.col("prediction").alias("pred"))
+    scored = quality.join(calls, KEY).select(
+        F.col(KEY).alias("industry"), "accuracy", "f1", "pred", (F.col("f1") * F.col("pred")).alias("score")
+    )
+    scored.write.mode("overwrite").parquet(f"{path}/boards")
+    return spark.read.parquet(f"{path}/boards").orderBy(F.col("score").desc(), F.col("industry"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.functions.numbers import direction_flag
+from bourse.functions.numbers import all_present, direction_flag
 from bourse.operators.features import (
     LAGS,
     MAX_LAG,
@@ -131,7 +131,7 @@ def complete_rows(flat: DataFrame) -> DataFrame:
 
 def scaled_feature_dataset(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and write the scaled, labelled feature table of all stocks; return the written table."""
-    path = out_dir or output_path(spark, "scaled_feature_dataset")
+    path = out_dir or output_path(spark, base_dir, "scaled_feature_dataset")
     layout(scaled_dataset(spark, base_dir, "stock"), "symbol").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -145,9 +145,7 @@ def scoring_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def complete_training_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per board: cleaned bars and complete training rows it adds to the pooled model."""
     flat = scaled_dataset(spark, base_dir, "board")
-    complete = F.lit(True)
-    for n in FEATURES + ["y"]:
-        complete = complete & F.col(n).isNotNull()
+    complete = all_present(FEATURES) & F.col("y").isNotNull()
     return flat.groupBy("board_name").agg(
         F.count(F.lit(1)).alias("bars"), F.count(F.when(complete, 1)).alias("training_rows")
     )

@@ -34,7 +34,7 @@ def _write(df: DataFrame, path: str, partition_by: str | None = None) -> None:
 
 
 def _daily_ingest(spark: SparkSession, base_dir: str, table: str, key: str, out_dir: str | None) -> DataFrame:
-    root = out_dir or output_path(spark, f"{table}_ingest")
+    root = out_dir or output_path(spark, base_dir, f"{table}_ingest")
     feed = read_table(spark, base_dir, table)
     versions = rank_current(feed, [key, "trade_date"], DAILY_ORDER).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -94,7 +94,7 @@ def accepted_minute_bars(spark: SparkSession, base_dir: str) -> DataFrame:
 def minute_bars_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load one-minute bars: collapse repeats, keep the latest delivery per stock and minute,
     quarantine inconsistent bars with a reason, write accepted bars partitioned by date."""
-    root = out_dir or output_path(spark, "minute_bars_ingest")
+    root = out_dir or output_path(spark, base_dir, "minute_bars_ingest")
     latest = latest_minute_bars(read_table(spark, base_dir, "minute_bars"))
     judged = latest.withColumn("reason", minute_bar_reject_reason()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -123,7 +123,7 @@ def unique_trades(spark: SparkSession, base_dir: str) -> DataFrame:
 def ticks_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the trade feed: one row per trade, side codes upper-cased, unusable trades
     (no price, no lots) quarantined with a reason; accepted trades partitioned by trade date."""
-    root = out_dir or output_path(spark, "ticks_ingest")
+    root = out_dir or output_path(spark, base_dir, "ticks_ingest")
     trades = unique_trades(spark, base_dir).withColumn("side", F.upper("side"))
     judged = trades.withColumn("reason", tick_reject_reason()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -173,7 +173,7 @@ def coerced_board_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
 def board_index_text_coercion(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn the second provider's all-text quotes into typed rows; unreadable numbers become NULL,
     rows with an unreadable date go to a quarantine table."""
-    root = out_dir or output_path(spark, "board_index_text_coercion")
+    root = out_dir or output_path(spark, base_dir, "board_index_text_coercion")
     raw = read_table(spark, base_dir, "board_index_text")
     typed = typed_board_quotes(raw)
     rejected = raw.where(parse_trade_date("trade_date").isNull()).withColumn("reason", F.lit("unreadable_trade_date"))

@@ -8,6 +8,7 @@ gets a fresh private folder, the way a test run would.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -34,9 +35,10 @@ def shared_dir(spark: SparkSession) -> str:
     return _LOCAL_ROOTS[key]
 
 
-def output_path(spark: SparkSession, *parts: str) -> str:
-    """Path of a job output below :func:`shared_dir`."""
-    return os.path.join(shared_dir(spark), "bourse", *parts)
+def output_path(spark: SparkSession, base_dir: str, *parts: str) -> str:
+    """Path of a job output below :func:`shared_dir`; jobs over other inputs have other folders."""
+    source = hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:12]
+    return os.path.join(shared_dir(spark), "bourse", source, *parts)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

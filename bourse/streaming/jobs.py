@@ -114,6 +114,7 @@ def start(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start a streaming query with a checkpoint; either ``foreachBatch(sink)`` or a parquet sink at ``path``."""
+    use_rocksdb_state(df.sparkSession)
     w = df.writeStream.queryName(name).option("checkpointLocation", checkpoint).outputMode(output_mode)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     if sink is not None:

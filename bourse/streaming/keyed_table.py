@@ -3,7 +3,9 @@
 Each micro-batch writes its rows to its own folder ``batch=<id>`` of the table
 (overwriting that folder, so a batch replayed after a restart replaces its own
 earlier output instead of adding to it). Readers resolve the current row of each
-key: the greatest ``order`` tuple wins, later batches breaking remaining ties.
+key: the greatest ``order`` tuple wins, ties going by the remaining columns, so the
+table does not depend on how rows were cut into batches. Without ``order`` the latest
+batch wins.
 This is merge-on-read; :func:`compact` folds all batches into one.
 
 Every write is a plain parquet write below a shared folder, so the table, like
@@ -32,11 +34,10 @@ def batch_writer(path: str, columns: Sequence[str] | None = None):
 
 
 def read_current(spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
-    """Current row per key: greatest ``order`` tuple, then the latest batch."""
+    """Current row per key: greatest ``order`` tuple, or the latest batch without one."""
     rows = spark.read.parquet(path)
     cols = [c for c in rows.columns if c != "batch"]
-    current = latest_per_key(rows, keys, [*order, "batch"])
-    return current.select(*cols)
+    return latest_per_key(rows.select(*cols), keys, order) if order else latest_per_key(rows, keys, ["batch"]).select(*cols)
 
 
 def compact(spark: SparkSession, path: str, out_path: str, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:

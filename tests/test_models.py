@@ -11,7 +11,6 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from bourse.plans import evaluation, ingest, nightly, rankings
-from bourse.plans.evaluation import Grid
 from tests.helpers import day, new_base, write_table
 
 
@@ -46,7 +45,7 @@ def test_first_rounds_of_a_boosted_model_equal_a_shorter_model(spark):
     assert long.treeWeights[:3] == short.treeWeights
 
 
-def test_industry_model_evaluation_small_grid(spark):
+def test_industry_model_evaluation_reports_each_board(spark):
     rng = np.random.default_rng(2)
     rows = []
     for name in ("Alpha", "Beta"):
@@ -55,8 +54,7 @@ def test_industry_model_evaluation_small_grid(spark):
                          "low": f"{c * 0.99:.2f}", "close": f"{c:.2f}", "volume": "1000", "amount": f"{c * 1000:.1f}"})
     base = new_base()
     write_table(base, "board_index_text", rows)
-    grid = Grid(rounds=(2, 3), rates=(0.1,), depths=(2,), min_gains=(0.0,))
-    out = evaluation.industry_model_evaluation(spark, base, out_dir=tempfile.mkdtemp(), grid=grid).collect()
+    out = evaluation.industry_model_evaluation(spark, base, out_dir=tempfile.mkdtemp(), rounds=3, rate=0.1, depth=2, min_gain=0.0).collect()
     assert [r["industry"] for r in out] and set(r["industry"] for r in out) <= {"alpha", "beta"}
     for r in out:
         assert 0 <= r["accuracy"] <= 1 and 0 <= r["f1"] <= 1 and r["pred"] in (0.0, 1.0)
