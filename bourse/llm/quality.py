@@ -119,6 +119,8 @@ def fit_network(texts: pa.Array, label: np.ndarray, passes: int = PASSES) -> Net
     net = Network(*(random.normal(0, s, shape).astype(np.float32) for s, shape in zip((0.5, 0.1, 0.0, 0.1), shapes)))
     first, second, step = [np.zeros_like(p) for p in net], [np.zeros_like(p) for p in net], 0
     steps = passes * -(-len(label) // BATCH)
+    if not steps:
+        net.output[:] = 0  # nothing is known, so every text scores one half
     for _ in range(passes):
         order = random.permutation(len(label))
         for i in range(0, len(order), BATCH):
@@ -136,8 +138,9 @@ def learn_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     """A network learned from at most ``rows`` labelled documents."""
 
     def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = pa.Table.from_batches(list(batches), pa.schema([("text", pa.string()), ("label", pa.int32())])).sort_by([("text", "ascending")])
-        net = fit_network(found["text"].combine_chunks(), found["label"].to_numpy().astype(np.float32), PASSES if len(found) else 0)
+        found = [row for batch in batches for row in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())]
+        found.sort()  # a fixed order, to learn the same each time
+        net = fit_network(pa.array([text for text, _ in found], pa.string()), np.array([label for _, label in found], np.float32))
         yield pa.RecordBatch.from_arrays([pa.array([p.tobytes() for p in net], pa.binary()), pa.array(range(4), pa.int32())], ["part", "place"])
 
     sample = training_rows(docs, labels, "quality", rows).repartition(1)  # a bounded sample
@@ -149,8 +152,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, held_out, score, predicted.
 
-    Learns from ``labels`` (doc_id, quality) outside the held-out fold. A null text counts as empty. Repeated rows stay
-    repeated; other columns are ignored.
+    Learns from ``labels`` (doc_id, quality) outside the held-out fold. A null text counts as empty. Without any label
+    every score is one half. Repeated rows stay repeated; other columns are ignored.
     """
     net = docs.sparkSession.sparkContext.broadcast(learn_quality(docs, labels))
 

@@ -49,7 +49,7 @@ def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def fit_ftrl(rows: list[tuple[np.ndarray, int]], passes: int = PASSES) -> tuple[np.ndarray, np.ndarray, float]:
     """Places and values of the weights other than zero, and the intercept, from (feature places, label) rows."""
     z, n = np.zeros(2**BITS), np.zeros(2**BITS)
-    bias = bias_n = 0.0
+    bias, bias_n = -1.0, 0.0  # texts are harmless until something else is learned
     for _ in range(passes):
         for places, label in rows:
             zi, ni = z[places], n[places]
@@ -115,7 +115,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, held_out, score, predicted.
 
     Learns from ``labels`` (doc_id, toxic) outside the held-out fold. A null or empty text gets the intercept's score.
-    Without any label every score is one half. Repeated rows stay repeated; other columns are ignored.
+    Without any label no text is toxic. Repeated rows stay repeated; other columns are ignored.
     """
     scorer = toxicity_scorer(docs, labels)
 
