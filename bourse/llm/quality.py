@@ -21,8 +21,9 @@ from bourse.llm.text import hash_words, split_words, text_slices
 STEP, STEPS = 4, 4  # a chunk has STEP * STEPS bytes
 REGION = 128  # chunks of a region
 SYMBOLS, WIDTH, FILTERS = 513, 6, 16  # bytes, repeated bytes and the filling; numbers of each symbol; filters
-TRAINING_ROWS = 6_000  # at most so many labelled documents are learned from
-PASSES, BATCH, RATE = 5, 16, 0.01
+SHAPES = ((SYMBOLS, WIDTH), (STEPS, STEP * WIDTH, FILTERS), (FILTERS,), (2 * FILTERS + 1,))
+TRAINING_ROWS = 3_000  # at most so many labelled documents are learned from
+PASSES, BATCH, RATE = 4, 16, 0.01
 KEEP = 0.3  # documents with a lower score are of low quality
 
 
@@ -115,12 +116,9 @@ def gradients(net: Network, texts: pa.Array, label: np.ndarray) -> list[np.ndarr
 def fit_network(texts: pa.Array, label: np.ndarray, passes: int = PASSES) -> Network:
     """Learn a network from whole texts, in small batches."""
     random = np.random.default_rng(1)
-    shapes = ((SYMBOLS, WIDTH), (STEPS, STEP * WIDTH, FILTERS), (FILTERS,), (2 * FILTERS + 1,))
-    net = Network(*(random.normal(0, s, shape).astype(np.float32) for s, shape in zip((0.5, 0.1, 0.0, 0.1), shapes)))
+    net = Network(*(random.normal(0, s, shape).astype(np.float32) for s, shape in zip((0.5, 0.1, 0.0, 0.1), SHAPES)))
     first, second, step = [np.zeros_like(p) for p in net], [np.zeros_like(p) for p in net], 0
     steps = passes * -(-len(label) // BATCH)
-    if not steps:
-        net.output[:] = 0  # nothing is known, so every text scores one half
     for _ in range(passes):
         order = random.permutation(len(label))
         for i in range(0, len(order), BATCH):
@@ -145,8 +143,9 @@ def learn_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
 
     sample = training_rows(docs, labels, "quality", rows).repartition(1)  # a bounded sample
     parts = [bytes(row.part) for row in sorted(sample.mapInArrow(fit, "part binary, place int").collect(), key=lambda row: row.place)]
-    shapes = ((SYMBOLS, WIDTH), (STEPS, STEP * WIDTH, FILTERS), (FILTERS,), (2 * FILTERS + 1,))
-    return Network(*(np.frombuffer(part, np.float32).reshape(shape) for part, shape in zip(parts, shapes)))
+    if not parts:  # nothing is known, so every text scores one half
+        return Network(*(np.zeros(shape, np.float32) for shape in SHAPES))
+    return Network(*(np.frombuffer(part, np.float32).reshape(shape) for part, shape in zip(parts, SHAPES)))
 
 
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from bourse.llm.text import hash_spans, hash_words, mix, split_words, text_slice
 BITS = 22  # features are hashed to 2 ** BITS places
 TRAINING_ROWS = 10_000  # at most so many labelled documents are learned from
 PASSES = 3
+HARMLESS = -1.0  # the intercept before anything is learned
 ALPHA, BETA, L1, L2 = 1.0, 1.0, 3.0, 0.1
 STEMS = (4, 5)  # bytes
 
@@ -49,7 +50,7 @@ def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def fit_ftrl(rows: list[tuple[np.ndarray, int]], passes: int = PASSES) -> tuple[np.ndarray, np.ndarray, float]:
     """Places and values of the weights other than zero, and the intercept, from (feature places, label) rows."""
     z, n = np.zeros(2**BITS), np.zeros(2**BITS)
-    bias, bias_n = -1.0, 0.0  # texts are harmless until something else is learned
+    bias, bias_n = HARMLESS, 0.0
     for _ in range(passes):
         for places, label in rows:
             zi, ni = z[places], n[places]
@@ -93,6 +94,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
 
     sample = training_rows(docs, labels, "toxic", rows).mapInArrow(features, "places array<int>, label int")
     model = sample.repartition(1).mapInArrow(fit, "place long, weight double").toPandas()  # a bounded sample
+    if model.empty:
+        return np.zeros(0, np.int64), np.zeros(0), HARMLESS
     intercept = model["place"] < 0
     return model["place"][~intercept].to_numpy(), model["weight"][~intercept].to_numpy(), float(model["weight"][intercept].sum())
 
