@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bourse.operators.cleaning import clean_daily
+from bourse.operators.features import by_series
 from bourse.sources.tables import read_table
 
 # Daily feed table and series key of each level.
@@ -17,6 +18,12 @@ def clean_bars(spark: SparkSession, base_dir: str, level: str = "stock") -> Data
     return clean_daily(read_table(spark, base_dir, table), key)
 
 
+def series_bars(spark: SparkSession, base_dir: str, level: str = "stock") -> DataFrame:
+    """:func:`clean_bars` partitioned by series: one shuffle serves the cleaning and any window over a series."""
+    table, key = LEVELS[level]
+    return clean_daily(by_series(read_table(spark, base_dir, table), key), key)
+
+
 def latest_row_per_symbol(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each stock's most recent cleaned daily bar -- the row the nightly jobs score.
 

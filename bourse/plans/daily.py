@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bourse.operators.features import quartiles_over, scaled, series_window
-from bourse.plans.bars import clean_bars
+from bourse.plans.bars import clean_bars, series_bars
 from bourse.sources.schemas import BAR_METRICS
 from bourse.sources.tables import read_table
 
 
 def amplitude_recompute(spark: SparkSession, base_dir: str) -> DataFrame:
     """Audit the feed's amplitude against (high - low) / previous close x 100."""
-    bars = clean_bars(spark, base_dir, "stock")
+    bars = series_bars(spark, base_dir, "stock")
     df = bars.withColumn("prev_close", F.lag("close", 1).over(series_window("symbol")))
     df = df.where(
         F.col("high").isNotNull() & F.col("low").isNotNull() & F.col("amplitude").isNotNull()
@@ -46,7 +46,7 @@ def turnover_recompute(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rolling_volatility(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sample standard deviation of daily percent change over the current and 19 previous rows."""
-    bars = clean_bars(spark, base_dir, "stock")
+    bars = series_bars(spark, base_dir, "stock")
     frame = series_window("symbol").rowsBetween(-19, 0)
     full = F.count("pct_change").over(frame) == 20
     return bars.select("symbol", "trade_date", F.when(full, F.stddev_samp("pct_change").over(frame)).alias("vol_20"))
@@ -54,7 +54,7 @@ def rolling_volatility(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def momentum_cross_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """20-row momentum per stock and its percent rank among all stocks of the same day."""
-    bars = clean_bars(spark, base_dir, "stock")
+    bars = series_bars(spark, base_dir, "stock")
     earlier = F.lag("close", 20).over(series_window("symbol"))
     df = bars.select("symbol", "trade_date", F.when(earlier != 0, F.col("close") / earlier - 1).alias("ret_20"))
     df = df.where(F.col("ret_20").isNotNull())
@@ -64,7 +64,7 @@ def momentum_cross_rank(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def max_drawdown(spark: SparkSession, base_dir: str) -> DataFrame:
     """Largest peak-to-trough fall of each stock's close, with the peak and trough dates."""
-    bars = clean_bars(spark, base_dir, "stock").where(F.col("close") > 0).select("symbol", "trade_date", "close")
+    bars = series_bars(spark, base_dir, "stock").where(F.col("close") > 0).select("symbol", "trade_date", "close")
     run = series_window("symbol").rowsBetween(Window.unboundedPreceding, 0)
     df = bars.select(
         "symbol",
@@ -116,7 +116,7 @@ def robust_scaler_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def robust_scaled_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bar metrics of every stock as (x - median) / IQR of that stock (divisor 1 when the IQR is 0)."""
-    bars = clean_bars(spark, base_dir, "stock")
+    bars = series_bars(spark, base_dir, "stock")
     return bars.select(
         "symbol", "trade_date", *[scaled(F.col(m), quartiles_over(m, "symbol")).alias(m) for m in BAR_METRICS]
     )

@@ -29,14 +29,14 @@ from bourse.operators.features import (
     with_next_row,
     with_quartiles,
 )
-from bourse.plans.bars import LEVELS, clean_bars
+from bourse.plans.bars import LEVELS, series_bars
 from bourse.session import output_path
 from bourse.sources.schemas import BAR_METRICS
 
 
 def lag_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Thirty daily lags of each bar metric per stock, as arrays (element K = K rows earlier)."""
-    bars = by_series(clean_bars(spark, base_dir, "stock").select("symbol", "trade_date", *BAR_METRICS), "symbol")
+    bars = series_bars(spark, base_dir, "stock").select("symbol", "trade_date", *BAR_METRICS)
     df = with_lags(bars, "symbol", BAR_METRICS, LAGS)
     return df.select(
         "symbol",
@@ -47,7 +47,7 @@ def lag_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sma_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trailing simple moving averages (5..30 rows, today excluded) of each bar metric per stock."""
-    bars = by_series(clean_bars(spark, base_dir, "stock").select("symbol", "trade_date", *BAR_METRICS), "symbol")
+    bars = series_bars(spark, base_dir, "stock").select("symbol", "trade_date", *BAR_METRICS)
     df = with_lags(bars, "symbol", BAR_METRICS, max(SMA_WINDOWS))
     return df.select(
         "symbol",
@@ -58,7 +58,7 @@ def sma_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sma_rate_shipped(spark: SparkSession, base_dir: str) -> DataFrame:
     """The nightly jobs' moving-average rates: each trailing mean 4 rows back minus 5 rows back."""
-    bars = by_series(clean_bars(spark, base_dir, "stock").select("symbol", "trade_date", *BAR_METRICS), "symbol")
+    bars = series_bars(spark, base_dir, "stock").select("symbol", "trade_date", *BAR_METRICS)
     df = with_lags(bars, "symbol", BAR_METRICS, MAX_LAG)
     return df.select(
         "symbol",
@@ -121,7 +121,7 @@ def layout(df: DataFrame, key: str, with_label: bool = True, fill_zero: bool = F
 def scaled_dataset(spark: SparkSession, base_dir: str, level: str = "stock") -> DataFrame:
     """Flat scaled, labelled features of every stock or board (not written)."""
     key = LEVELS[level][1]
-    return scaled_flat(clean_bars(spark, base_dir, level), key)
+    return scaled_flat(series_bars(spark, base_dir, level), key)
 
 
 def complete_rows(flat: DataFrame) -> DataFrame:

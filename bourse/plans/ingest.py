@@ -12,7 +12,6 @@ rerun of the same input gives the same tables.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,34 +23,33 @@ from bourse.sources.schemas import DAILY_COLUMNS
 from bourse.sources.tables import read_table
 
 
-def _write(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Overwrite the table at ``path``; a partitioned table is rebalanced by its partition column first,
-    so each partition gets a few right-sized files (adaptive execution splits skewed ones)."""
+def _write(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Overwrite the table at ``path`` and read it back; a partitioned table is rebalanced by its partition
+    columns first, so each partition gets a few right-sized files (adaptive execution splits skewed ones)."""
     if partition_by:
-        df.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(path)
+        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     else:
         df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _daily_ingest(spark: SparkSession, base_dir: str, table: str, key: str, out_dir: str | None) -> DataFrame:
     root = out_dir or output_path(spark, base_dir, f"{table}_ingest")
     feed = read_table(spark, base_dir, table)
-    versions = rank_current(feed, [key, "trade_date"], DAILY_ORDER).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        cols = [key, "trade_date", *DAILY_COLUMNS, "fetched_at"]
-        current = versions.where("_version = 1").dropDuplicates([key, "trade_date"]).select(*cols)
-        superseded = versions.where("_version > 1").select(*cols).distinct()
-        _write(current.withColumn("trade_year", F.year("trade_date")), f"{root}/bars", "trade_year")
-        _write(superseded, f"{root}/superseded")
-    finally:
-        versions.unpersist()
-    return spark.read.parquet(f"{root}/bars").select(*cols)
+    cols = [key, "trade_date", *DAILY_COLUMNS, "fetched_at"]
+    versions = rank_current(feed, [key, "trade_date"], DAILY_ORDER).select(
+        *cols,
+        F.when(F.col("_version") == 1, "current").otherwise("superseded").alias("status"),
+        F.year("trade_date").alias("trade_year"),
+    )
+    written = _write(versions.distinct(), f"{root}/bars", "status", "trade_year")
+    return written.where(F.col("status") == "current").select(*cols)
 
 
 def stock_daily_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean daily stock bar table: one current row per (symbol, trade_date), late revisions applied.
 
-    Writes the table partitioned by trade year and the superseded revisions to a side table.
+    Writes one table partitioned by status (current, or superseded by a revision) and trade year.
     """
     return _daily_ingest(spark, base_dir, "stock_daily", "symbol", out_dir)
 
@@ -93,17 +91,16 @@ def accepted_minute_bars(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def minute_bars_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load one-minute bars: collapse repeats, keep the latest delivery per stock and minute,
-    quarantine inconsistent bars with a reason, write accepted bars partitioned by date."""
+    mark inconsistent bars as rejected with a reason; one table partitioned by status and date."""
     root = out_dir or output_path(spark, base_dir, "minute_bars_ingest")
     latest = latest_minute_bars(read_table(spark, base_dir, "minute_bars"))
-    judged = latest.withColumn("reason", minute_bar_reject_reason()).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        accepted = judged.where(F.col("reason").isNull()).select(*MINUTE_COLUMNS)
-        _write(accepted.withColumn("trade_date", F.to_date("time")), f"{root}/bars", "trade_date")
-        _write(judged.where(F.col("reason").isNotNull()), f"{root}/quarantine")
-    finally:
-        judged.unpersist()
-    return spark.read.parquet(f"{root}/bars").select(*MINUTE_COLUMNS)
+    judged = latest.withColumn("reason", minute_bar_reject_reason()).select(
+        "*",
+        F.when(F.col("reason").isNull(), "accepted").otherwise("rejected").alias("status"),
+        F.to_date("time").alias("trade_date"),
+    )
+    written = _write(judged, f"{root}/bars", "status", "trade_date")
+    return written.where(F.col("status") == "accepted").select(*MINUTE_COLUMNS)
 
 
 # ------------------------------------------------------------------------ ticks
@@ -115,24 +112,17 @@ def tick_reject_reason():
     return F.when(F.col("price").isNull(), F.lit("null_price")).when(F.col("lots") <= 0, F.lit("non_positive_lots"))
 
 
-def unique_trades(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per trade_id (repeated deliveries of a trade are identical copies)."""
-    return read_table(spark, base_dir, "ticks").dropDuplicates(["trade_id"])
-
-
 def ticks_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the trade feed: one row per trade, side codes upper-cased, unusable trades
     (no price, no lots) quarantined with a reason; accepted trades partitioned by trade date."""
     root = out_dir or output_path(spark, base_dir, "ticks_ingest")
-    trades = unique_trades(spark, base_dir).withColumn("side", F.upper("side"))
-    judged = trades.withColumn("reason", tick_reject_reason()).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        accepted = judged.where(F.col("reason").isNull()).select(*TICK_COLUMNS)
-        _write(accepted.withColumn("trade_date", F.to_date("ts")), f"{root}/trades", "trade_date")
-        _write(judged.where(F.col("reason").isNotNull()), f"{root}/quarantine")
-    finally:
-        judged.unpersist()
-    return spark.read.parquet(f"{root}/trades").select(*TICK_COLUMNS)
+    # Repeats are identical copies, so rejects can be told apart at the scan, before the shuffle.
+    feed = read_table(spark, base_dir, "ticks").select(*TICK_COLUMNS).withColumn("side", F.upper("side"))
+    judged = feed.withColumn("reason", tick_reject_reason())
+    accepted = feed.where(tick_reject_reason().isNull()).dropDuplicates(["trade_id"])
+    _write(judged.where(F.col("reason").isNotNull()).dropDuplicates(["trade_id"]), f"{root}/quarantine")
+    written = _write(accepted.withColumn("trade_date", F.to_date("ts")), f"{root}/trades", "trade_date")
+    return written.select(*TICK_COLUMNS)
 
 
 # ------------------------------------------------------- second provider's text quotes

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourse.functions.numbers import direction_flag
-from bourse.operators.features import by_series, quartiles_over, scaled, series_window
+from bourse.operators.features import quartiles_over, scaled, series_window
 from bourse.operators.metrics import classification_metrics
-from bourse.plans.bars import clean_bars
+from bourse.plans.bars import series_bars
 
 
 def board_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per cleaned board bar: today's raw flag ``f``, raw label ``y_raw`` and scaled label ``y_scaled``."""
-    bars = by_series(clean_bars(spark, base_dir, "board").select("board_name", "trade_date", "close"), "board_name")
+    bars = series_bars(spark, base_dir, "board").select("board_name", "trade_date", "close")
     w = series_window("board_name")
     df = bars.select(
         "board_name", "trade_date", "close",

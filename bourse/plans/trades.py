@@ -127,10 +127,16 @@ def intraday_volume_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per stock and minute of the session: average share of the day's lots traded in that minute."""
     m = minute_stats(trades_by_minute(spark, base_dir)).select("symbol", "trade_date", "time", "lots")
     day = Window.partitionBy("symbol", "trade_date")
-    m = m.withColumn("ratio", F.col("lots") / F.sum("lots").over(day))
-    days = m.groupBy("symbol").agg(F.countDistinct("trade_date").alias("days"))
-    per = m.groupBy("symbol", F.date_format("time", "HH:mm").alias("minute")).agg(F.sum("ratio").alias("total"))
-    return per.join(days, "symbol").select("symbol", "minute", "days", (F.col("total") / F.col("days")).alias("share"))
+    m = m.select(
+        "symbol",
+        F.date_format("time", "HH:mm").alias("minute"),
+        (F.col("lots") / F.sum("lots").over(day)).alias("ratio"),
+        (F.col("time") == F.min("time").over(day)).cast("long").alias("opens_day"),
+    )
+    per = m.groupBy("symbol", "minute").agg(F.sum("ratio").alias("total"), F.sum("opens_day").alias("opened"))
+    # Each day has one first minute, so these add up to the stock's days: one row per session minute to add.
+    days = F.sum("opened").over(Window.partitionBy("symbol"))
+    return per.select("symbol", "minute", days.alias("days"), (F.col("total") / days).alias("share"))
 
 
 def approx_distinct_active_symbols(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:

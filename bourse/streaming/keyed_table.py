@@ -6,7 +6,10 @@ earlier output instead of adding to it). Readers resolve the current row of each
 key: the greatest ``order`` tuple wins, ties going by the remaining columns, so the
 table does not depend on how rows were cut into batches. Without ``order`` the latest
 batch wins.
-This is merge-on-read; :func:`compact` folds all batches into one.
+This is merge-on-read. :func:`compact` writes the current rows as one copy beside the table
+(``<table>_folded/upto=<last batch>``); readers then take the newest complete copy and the batches
+after it, so a running stream continues where it was. Batches and copies older than that are not
+read any more, and the table's owner may delete them.
 
 Every write is a plain parquet write below a shared folder, so the table, like
 the stream's checkpoint, survives the loss of executors or of the whole job.
@@ -33,16 +36,31 @@ def batch_writer(path: str, columns: Sequence[str] | None = None):
     return write
 
 
+def _last_folded(spark: SparkSession, path: str) -> int | None:
+    """The last batch in the newest complete copy made by :func:`compact`; None without one."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{path}_folded/upto=*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return max((int(f.getPath().getParent().getName().split("=")[1]) for f in found or []), default=None)
+
+
 def read_current(spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """Current row per key: greatest ``order`` tuple, or the latest batch without one."""
     rows = spark.read.parquet(path)
     cols = [c for c in rows.columns if c != "batch"]
+    folded = _last_folded(spark, path)
+    if folded is not None:
+        copy = spark.read.parquet(f"{path}_folded/upto={folded}").withColumn("batch", F.lit(folded))
+        rows = rows.where(F.col("batch") > folded).unionByName(copy)
     return latest_per_key(rows.select(*cols), keys, order) if order else latest_per_key(rows, keys, ["batch"]).select(*cols)
 
 
-def compact(spark: SparkSession, path: str, out_path: str, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
-    """Write the resolved table as one batch folder of a new table at ``out_path``."""
-    read_current(spark, path, keys, order).withColumn("batch", F.lit(0)).write.mode("overwrite").partitionBy(
-        "batch"
-    ).parquet(out_path)
-    return spark.read.parquet(out_path).drop("batch")
+def compact(spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """Fold all batches written so far into one copy of the current rows; return the table as read from then on.
+
+    Run it between two runs of the stream, or from its own batch function. A fold that stops half way
+    leaves no complete copy, and readers keep to the one before.
+    """
+    last = spark.read.parquet(path).agg(F.max("batch")).first()[0]
+    if last is not None and last != _last_folded(spark, path):
+        read_current(spark, path, keys, order).write.mode("overwrite").parquet(f"{path}_folded/upto={last}")
+    return read_current(spark, path, keys, order)

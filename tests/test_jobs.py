@@ -92,9 +92,8 @@ def test_ingest_writes_quarantine_and_side_tables(spark, odd_dir):
     out = tempfile.mkdtemp(prefix="bourse-ingest-")
     bars = ingest.stock_daily_ingest(spark, odd_dir, out_dir=out)
     assert bars.groupBy("symbol", "trade_date").count().where("count > 1").count() == 0
-    superseded = spark.read.parquet(f"{out}/bars").count(), spark.read.parquet(f"{out}/superseded").count()
-    assert superseded[1] > 0
-    assert os.path.isdir(f"{out}/bars") and any(p.startswith("trade_year=") for p in os.listdir(f"{out}/bars"))
+    assert spark.read.parquet(f"{out}/bars/status=superseded").count() > 0
+    assert any(p.startswith("trade_year=") for p in os.listdir(f"{out}/bars/status=current"))
     out2 = tempfile.mkdtemp(prefix="bourse-ticks-")
     t = ingest.ticks_ingest(spark, odd_dir, out_dir=out2)
     q = spark.read.parquet(f"{out2}/quarantine")
@@ -195,10 +194,37 @@ def test_keyed_table_resolves_and_compacts(spark):
     write(spark.createDataFrame(batches[1], cols), 1)  # a replayed batch replaces its own folder
     current = {r["symbol"]: r["close"] for r in read_current(spark, path, ["symbol", "time"], ["ingested_at", "close"]).collect()}
     assert current == {"700000": 11.0, "700001": 6.0}
-    folded = compact(spark, path, tempfile.mkdtemp(prefix="bourse-compact-"), ["symbol", "time"], ["ingested_at", "close"])
+    folded = compact(spark, path, ["symbol", "time"], ["ingested_at", "close"])
     assert sorted((r["symbol"], r["close"]) for r in folded.collect()) == [("700000", 11.0), ("700001", 6.0)]
 
 
+def test_stream_continues_from_a_compacted_table(spark):
+    """Made-up bars: compacting between two runs of one stream leaves the same table as never compacting."""
+    from bourse.streaming.jobs import streaming_minute_bar_upsert
+    from bourse.streaming.keyed_table import compact, read_current
+
+    t = datetime.datetime(2024, 1, 2, 9, 31)
+    keys, order = ["symbol", "time"], ["ingested_at", "close"]
+    cols = "symbol string, time timestamp_ntz, open double, close double, high double, low double, volumn double, amount double, price double, ingested_at timestamp_ntz"
+
+    def bar(symbol, close, minutes):
+        return (symbol, t, 1.0, close, 1.0, 1.0, 1.0, 1.0, 1.0, t + datetime.timedelta(minutes=minutes))
+
+    runs = [[bar("700000", 10.0, 5), bar("700001", 5.0, 0)], [bar("700000", 9.0, 1), bar("700001", 6.0, 2), bar("700002", 7.0, 0)]]
+    tables = []
+    for fold in (False, True):
+        root = tempfile.mkdtemp(prefix="bourse-fold-")
+        for rows in runs:
+            spark.createDataFrame(rows, cols).write.mode("append").parquet(f"{root}/feed")
+            feed = spark.readStream.schema(cols).parquet(f"{root}/feed")
+            streaming_minute_bar_upsert(feed, f"{root}/bars", f"{root}/checkpoint").awaitTermination()
+            if fold:
+                before = sorted(read_current(spark, f"{root}/bars", keys, order).collect())
+                assert sorted(compact(spark, f"{root}/bars", keys, order).collect()) == before
+        tables.append(sorted((r["symbol"], r["close"]) for r in read_current(spark, f"{root}/bars", keys, order).collect()))
+    assert tables[0] == tables[1] == [("700000", 10.0), ("700001", 6.0), ("700002", 7.0)]
+
+
 def test_daily_upsert_applies_late_revisions_across_restarts(spark):
     """Made-up daily feed in three files: a bar, its late revision, and a replayed copy."""
     from bourse.operators.cleaning import DAILY_ORDER

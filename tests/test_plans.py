@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from bourse.plans import adhoc, features, trades
+from bourse.plans import adhoc, daily, features, rankings, trades
 
 
 def physical(df) -> str:
@@ -40,6 +40,17 @@ def test_minute_bars_from_trades_shuffle_once_and_prune(spark, sf_dir, static_pl
     assert "side" not in schema and "recv_ts" not in schema
 
 
-def test_scaled_features_shuffle_for_cleaning_and_series_only(spark, sf_dir, static_plans):
-    plan = physical(features.scaled_dataset(spark, sf_dir, "stock"))
-    assert len(re.findall(r"Arguments: hashpartitioning", plan)) == 2
+def test_series_jobs_shuffle_once(spark, sf_dir, static_plans):
+    for df in (features.scaled_dataset(spark, sf_dir, "stock"), daily.rolling_volatility(spark, sf_dir)):
+        assert len(re.findall(r"Arguments: hashpartitioning", physical(df))) == 1
+
+
+def test_volume_profile_reads_trades_once(spark, sf_dir, static_plans):
+    plan = physical(trades.intraday_volume_profile(spark, sf_dir))
+    assert len(re.findall(r"(?m)^\(\d+\) Scan parquet", plan)) == 1
+
+
+def test_latest_ranking_is_filtered_at_the_scan(spark, sf_dir, static_plans):
+    plan = physical(rankings.ranking_read(spark, sf_dir))
+    first_filter = re.search(r"(?m)^\(\d+\) Filter.*\n(?:.*\n)*?Condition : (.*)", plan).group(1)
+    assert "run_date" in first_filter and "subquery" in first_filter.lower()
