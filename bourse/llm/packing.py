@@ -8,10 +8,10 @@ and cut penalties; a monotone queue holds the best earlier cuts, so every cut is
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections import deque
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain, islice
 
 import numpy as np
@@ -25,7 +25,7 @@ from bourse.llm.text import gather, text_slices
 TOKENIZER = "word_bpe_49k.json"
 LENGTH = 2048
 END = 1  # the id after every document
-REMEMBERED = 1_200_000  # distinct words after which a worker's memory starts anew
+REMEMBERED = 800_000  # distinct words after which a worker's memory starts anew
 
 SENTENCE_CUT = 2.0  # what a cut inside a document costs, in tokens of padding: at the end of a sentence,
 INNER_CUT = 24.0  # and elsewhere
@@ -35,8 +35,12 @@ RESULT = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 )
 
-# White space parts words for good, and so do these marks between a letter or digit and white space.
-_WORDS = re.compile(r"[^ \t-\r]*[^\W_](?=[.,!]+[ \t-\r])|[^ \t-\r]+")
+MARKS = ".,!"  # between a letter or digit and white space, these part from the word before them
+
+
+def _parts(word: str) -> list[str]:
+    stem = word.rstrip(MARKS)
+    return [stem, word[len(stem) :]] if stem != word and stem[-1:].isalnum() else [word]
 
 
 class WordIds:
@@ -48,24 +52,31 @@ class WordIds:
         self.forget()
 
     def forget(self) -> None:
-        self.number: dict[str, int] = _Numbered()
-        self.flat = np.zeros(0, np.uint32)
-        self.start = np.zeros(1, np.int64)
+        self.number: dict[bytes, int] = _Numbered()
+        self.flat, self.start = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.part: dict[str, int] = _Numbered()  # words without the marks that follow them, and such marks
+        self.part_flat, self.part_start = np.zeros(0, np.uint32), np.zeros(1, np.int64)
         self.closing = np.zeros(0, bool)
 
     def learn(self) -> None:
         """Encode the words numbered since the last call."""
-        new = list(islice(self.number, len(self.closing), None))
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(ids), np.uint32)])
-        self.start = np.concatenate([self.start, self.start[-1] + np.cumsum(np.array([*map(len, ids)], np.int64))])
+        new = [word.decode() for word in islice(self.number, len(self.closing), None)]
+        split = [_parts(word) for word in new]
+        used = np.fromiter(map(self.part.__getitem__, chain.from_iterable(split)), np.int64)
+        unknown = list(islice(self.part, len(self.part_start) - 1, None))
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)]
+        self.part_flat = np.concatenate([self.part_flat, np.fromiter(chain.from_iterable(ids), np.uint32)])
+        self.part_start = np.concatenate([self.part_start, self.part_start[-1] + np.cumsum(np.array([*map(len, ids)], np.int64))])
+        flat, at = gather(self.part_flat, self.part_start, used)
+        self.flat = np.concatenate([self.flat, flat])
+        self.start = np.concatenate([self.start, self.start[-1] + at[np.cumsum(np.array([*map(len, split)], np.int64))]])
         self.closing = np.concatenate([self.closing, np.array([w[-1] in ".!?" for w in new], bool)])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All ids with the end ids, where each text's ids start (one entry more), and where sentences end."""
         if len(self.number) > REMEMBERED:
             self.forget()
-        split = [_WORDS.findall(text) for text in texts]
+        split = [text.encode().split() for text in texts]  # at ASCII white space
         used = np.fromiter(map(self.number.__getitem__, chain.from_iterable(split)), np.int64)
         self.learn()
         ids, at = gather(self.flat, self.start, used)
@@ -77,6 +88,12 @@ class WordIds:
         return np.insert(ids, stop, END), first, sentences
 
 
+@lru_cache(maxsize=1)
+def word_ids(tokenizer: str) -> WordIds:
+    """One encoder for all tasks that a Python worker runs, so that each word is encoded once."""
+    return WordIds(tokenizer)
+
+
 class _Numbered(dict):
     def __missing__(self, word: str) -> int:
         self[word] = n = len(self)
@@ -143,7 +160,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())  # one vocabulary file
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordIds(tokenizer.value)
+        encoder = word_ids(tokenizer.value)
         sequence = TaskContext.get().partitionId() << 40
         for batch, texts in text_slices(batches):
             ids, first, sentences = encoder.encode(texts.to_pylist())
