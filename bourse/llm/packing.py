@@ -8,23 +8,25 @@ and cut penalties; a monotone queue holds the best earlier cuts, so every cut is
 from __future__ import annotations
 
 import os
+import unicodedata
 import zlib
 from collections import deque
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain, compress, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from bourse.llm.text import gather, text_slices
 
 TOKENIZER = "word_bpe_49k.json"
 LENGTH = 2048
 END = 1  # the id after every document
+TOGETHER = 64  # words of letters encoded at a time
 REMEMBERED = 800_000  # distinct words after which a worker's memory starts anew
 
 SENTENCE_CUT = 2.0  # what a cut inside a document costs, in tokens of padding: at the end of a sentence,
@@ -44,13 +46,40 @@ def _parts(word: str) -> list[str]:
 
 
 class WordIds:
-    """Ids of texts by a tokenizer whose ids of a word do not depend on its neighbours; repeated words are kept."""
+    """Ids of texts by a tokenizer whose ids of a word do not depend on its neighbours; repeated words are kept.
+
+    The tokenizer composes characters (NFC), lower-cases them, takes runs of letters as words and marks a word's last
+    id by the ending ``</w>``. So words of letters alone can be encoded many at a time and told apart afterwards.
+    """
 
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.tokenizer, self.letters = Tokenizer.from_str(tokenizer), Tokenizer.from_str(tokenizer)
+        self.tokenizer.normalizer = self.letters.normalizer = None  # learn() composes and lower-cases
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.Split(" ", "removed"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.forget()
 
+    def word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of composed, lower-cased words, one after the other, and how many each has."""
+        simple = np.fromiter(map(str.isalpha, words), bool, len(words))
+        letters = [*compress(words, simple)]
+        together = [" ".join(letters[i : i + TOGETHER]) for i in range(0, len(letters), TOGETHER)]
+        others = [e.ids for e in self.tokenizer.encode_batch_fast([*compress(words, ~simple)], add_special_tokens=False)]
+        runs = [np.array(e.ids, np.uint32) for e in self.letters.encode_batch_fast(together, add_special_tokens=False)]
+        letter_ids = np.concatenate([np.zeros(0, np.uint32), *runs])
+        count = np.zeros(len(words), np.int64)
+        count[simple] = np.diff(np.flatnonzero(self.last[letter_ids]), prepend=-1)
+        count[~simple] = [*map(len, others)]
+        ids, of_letters = np.empty(count.sum(), np.uint32), np.repeat(simple, count)
+        ids[of_letters] = letter_ids
+        ids[~of_letters] = np.fromiter(chain.from_iterable(others), np.uint32)
+        return ids, count
+
     def forget(self) -> None:
         self.number: dict[bytes, int] = _Numbered()
         self.flat, self.start = np.zeros(0, np.uint32), np.zeros(1, np.int64)
@@ -60,13 +89,16 @@ class WordIds:
 
     def learn(self) -> None:
         """Encode the words numbered since the last call."""
-        new = [word.decode() for word in islice(self.number, len(self.closing), None)]
+        if len(self.closing) == len(self.number):
+            return
+        new = b" ".join(islice(self.number, len(self.closing), None)).decode()
+        new = unicodedata.normalize("NFC", new).replace("Σ", "σ").lower().split(" ")  # lower() has another σ at ends
         split = [_parts(word) for word in new]
         used = np.fromiter(map(self.part.__getitem__, chain.from_iterable(split)), np.int64)
         unknown = list(islice(self.part, len(self.part_start) - 1, None))
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)]
-        self.part_flat = np.concatenate([self.part_flat, np.fromiter(chain.from_iterable(ids), np.uint32)])
-        self.part_start = np.concatenate([self.part_start, self.part_start[-1] + np.cumsum(np.array([*map(len, ids)], np.int64))])
+        ids, count = self.word_ids(unknown)
+        self.part_flat = np.concatenate([self.part_flat, ids])
+        self.part_start = np.concatenate([self.part_start, self.part_start[-1] + np.cumsum(count)])
         flat, at = gather(self.part_flat, self.part_start, used)
         self.flat = np.concatenate([self.flat, flat])
         self.start = np.concatenate([self.start, self.start[-1] + at[np.cumsum(np.array([*map(len, split)], np.int64))]])
