@@ -27,7 +27,7 @@ TOKENIZER = "word_bpe_49k.json"
 LENGTH = 2048
 END = 1  # the id after every document
 TOGETHER = 64  # words of letters encoded at a time
-REMEMBERED = 800_000  # distinct words after which a worker's memory starts anew
+REMEMBERED = 300_000  # distinct words after which a worker's memory starts anew
 
 SENTENCE_CUT = 2.0  # what a cut inside a document costs, in tokens of padding: at the end of a sentence,
 INNER_CUT = 24.0  # and elsewhere
@@ -83,8 +83,6 @@ class WordIds:
     def forget(self) -> None:
         self.number: dict[bytes, int] = _Numbered()
         self.flat, self.start = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-        self.part: dict[str, int] = _Numbered()  # words without the marks that follow them, and such marks
-        self.part_flat, self.part_start = np.zeros(0, np.uint32), np.zeros(1, np.int64)
         self.closing = np.zeros(0, bool)
 
     def learn(self) -> None:
@@ -94,12 +92,10 @@ class WordIds:
         new = b" ".join(islice(self.number, len(self.closing), None)).decode()
         new = unicodedata.normalize("NFC", new).replace("Σ", "σ").lower().split(" ")  # lower() has another σ at ends
         split = [_parts(word) for word in new]
-        used = np.fromiter(map(self.part.__getitem__, chain.from_iterable(split)), np.int64)
-        unknown = list(islice(self.part, len(self.part_start) - 1, None))
-        ids, count = self.word_ids(unknown)
-        self.part_flat = np.concatenate([self.part_flat, ids])
-        self.part_start = np.concatenate([self.part_start, self.part_start[-1] + np.cumsum(count)])
-        flat, at = gather(self.part_flat, self.part_start, used)
+        part: dict[str, int] = _Numbered()  # words without the marks that follow them, and such marks
+        used = np.fromiter(map(part.__getitem__, chain.from_iterable(split)), np.int64)
+        ids, count = self.word_ids([*part])
+        flat, at = gather(ids, np.concatenate([[0], np.cumsum(count)]), used)
         self.flat = np.concatenate([self.flat, flat])
         self.start = np.concatenate([self.start, self.start[-1] + at[np.cumsum(np.array([*map(len, split)], np.int64))]])
         self.closing = np.concatenate([self.closing, np.array([w[-1] in ".!?" for w in new], bool)])

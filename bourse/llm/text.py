@@ -18,7 +18,7 @@ _BYTE_VALUE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], limit: int = 8 << 20) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+def text_slices(batches: Iterable[pa.RecordBatch], limit: int = 3 << 20) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """Each batch cut into runs of rows with about ``limit`` bytes of text, and their texts (null: empty).
 
     A text longer than the limit is a run of its own, so memory follows the longest text, not the batch size.
