@@ -163,7 +163,7 @@ def column_json(df: DataFrame, order: Sequence[str] = ()) -> DataFrame:
     """A result as one row holding column-oriented JSON text: {"col": {"0": v, "1": v, ...}, ...}.
 
     Rows are numbered 0, 1, ... in ``order``, or by all columns without one; timestamps become milliseconds since
-    1970-01-01 00:00 read as UTC. The answer is a single text by definition, so this
+    1970-01-01 00:00 read as UTC; NaN and infinities, which JSON lacks, become null. The answer is a single text by definition, so this
     is for bounded results (one stock and range), never for whole tables.
     """
     names = df.columns
@@ -172,7 +172,9 @@ def column_json(df: DataFrame, order: Sequence[str] = ()) -> DataFrame:
     plain = df.toDF(*cols)
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     values = [
-        F.timestamp_diff("MILLISECOND", epoch, F.col(c).cast("timestamp_ntz")) if kind.startswith("timestamp") else F.col(c)
+        F.timestamp_diff("MILLISECOND", epoch, F.col(c).cast("timestamp_ntz")) if kind.startswith("timestamp")
+        else F.when(F.abs(c) < float("inf"), F.col(c)) if kind in ("double", "float")
+        else F.col(c)
         for c, kind in plain.dtypes
     ]
     number = (F.row_number().over(Window.orderBy(*[cols[i] for i in places])) - 1).cast("string")
@@ -190,3 +192,24 @@ def minute_result_json(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ad-hoc minute query's answer as column-oriented JSON text, as the service returns it."""
     rows = adhoc_minute_query(spark, base_dir)
     return column_json(rows, ["time", "open", "close", "volumn"])
+
+
+REQUESTS = (
+    ("max(high), min(low)", ()),
+    ("time, close - open", ("close > open or volumn = 0", "price > 0")),
+    ("time, close, ';' as mark", ("volumn >= 100",)),
+)
+
+
+def query_requests_json(
+    spark: SparkSession,
+    base_dir: str,
+    requests: Sequence[tuple[str, Sequence[str]]] = REQUESTS,
+    symbol: str = "700000",
+    start: str = "2000-09-01 00:00:00",
+    end: str = "2026-12-31 15:00:00",
+) -> DataFrame:
+    """Answers to several requests (target, conditions) over one stock's bars, numbered from 1, each as JSON text."""
+    bars = minute_bars(spark, base_dir)
+    answers = [column_json(query_bars(spark, bars, target, conditions, symbol, start, end)) for target, conditions in requests]
+    return reduce(DataFrame.unionByName, [a.select(F.lit(i).alias("request"), "result") for i, a in enumerate(answers, 1)])

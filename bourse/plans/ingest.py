@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from bourse.functions.names import name_key
 from bourse.functions.numbers import coerce_number
 from bourse.operators.cleaning import DAILY_ORDER, latest_per_key, rank_current
+from bourse.plans.trades import ticks_to_minute_bars
 from bourse.session import output_path
 from bourse.sources.schemas import DAILY_COLUMNS
 from bourse.sources.tables import read_table
@@ -103,6 +104,19 @@ def minute_bars_ingest(spark: SparkSession, base_dir: str, out_dir: str | None =
     return written.where(F.col("status") == "accepted").select(*MINUTE_COLUMNS)
 
 
+def minute_bars_backfill(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Complete the minute-bar table: the delivered bar where it is usable, else the bar that the trades give.
+
+    ``source`` says which ('feed' or 'trades'); a row never mixes the two. Written partitioned by date.
+    """
+    delivered = accepted_minute_bars(spark, base_dir).withColumn("source", F.lit("feed"))
+    bars = delivered.unionByName(ticks_to_minute_bars(spark, base_dir).withColumn("source", F.lit("trades")))
+    bars = bars.withColumn("delivered", F.col("source") == "feed").withColumn("trade_date", F.to_date("time"))
+    best = latest_per_key(bars, ["symbol", "time"], ["delivered"]).drop("delivered")
+    path = f"{out_dir or output_path(spark, base_dir, 'minute_bars_backfill')}/bars"
+    return _write(best, path, "trade_date").select(*MINUTE_COLUMNS, "source")
+
+
 # ------------------------------------------------------------------------ ticks
 
 TICK_COLUMNS = ["trade_id", "symbol", "ts", "price", "lots", "amount", "side", "recv_ts"]
