@@ -2,8 +2,8 @@
 
 Each text starts a worklist of layers. A layer is searched for credentials; then its URL escapes, its Unicode escapes
 and its base64 runs (unpacked if compressed) are decoded into further layers, until nothing new appears. A layer that
-was seen before is not followed again, so encodings that lead back to each other end. Every character of a layer
-carries the span of the original text that it came from.
+was seen before at the same place is not followed again, so encodings that lead back to each other end. Every character
+of a layer carries the span of the original text that it came from.
 """
 
 from __future__ import annotations
@@ -126,7 +126,7 @@ def secrets(text: str) -> tuple[list[Span], list[Span]]:
         return base, base
     found = set(base)
     places = np.arange(len(text) + 1)
-    work, seen = [Layer(text, places[:-1], places[1:])], {text}
+    work, seen = [Layer(text, places[:-1], places[1:])], {(text, 0, len(text))}
     while work:
         layer = work.pop()
         decoded = [_unescape(layer, _URL, _url_bytes), _unescape(layer, _UNICODE, _code_point)]
@@ -135,8 +135,8 @@ def secrets(text: str) -> tuple[list[Span], list[Span]]:
                 whole = (int(layer.start[m.start()]), int(layer.end[m.end() - 1]))
                 decoded.append(Layer(inner, np.full(len(inner), whole[0]), np.full(len(inner), whole[1])))
         for new in decoded:
-            if new and new.text and new.text not in seen:
-                seen.add(new.text)
+            if new and new.text and (place := (new.text, int(new.start[0]), int(new.end[-1]))) not in seen:
+                seen.add(place)
                 work.append(new)
                 found |= {Span(int(new.start[s]), kind, int(new.end[e - 1])) for s, kind, e in plain_secrets(new.text)}
     return base, sorted(found)
