@@ -33,7 +33,10 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 
 _URL = re.compile(r"%[0-7][0-9A-Fa-f]|(?:%[89A-Fa-f][0-9A-Fa-f])+")
 _UNICODE = re.compile(r"\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+_BREAK = r"[\x20\t]*(?:\r\n?|\n)[\x20\t>]*"
+_BASE64 = re.compile(rf"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{{16,}}+|[A-Za-z0-9+/_-]++(?={_BREAK}[A-Za-z0-9+/_-]{{16}}))={{0,2}}")
+_NEXT_LINE = re.compile(rf"""{_BREAK}([A-Za-z0-9+/_-]++={{0,2}})(?=[\x20\t]*(?:[\r\n]|\Z)|["'`<)\]}};])""")
+WORD = 16  # a last line shorter than this may be a word after the base64 text
 LARGEST_LAYER = 64 << 20  # bytes that one compressed run may unpack to, so that a text can't exhaust a worker
 
 # Any text with a credential or a layer matches this; it runs over whole batches outside Python.
@@ -41,6 +44,7 @@ _WORTH_A_LOOK = (
     r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]|AKIA[A-Z0-9]{16}|[0-9a-f]{24}"""
     r"""|%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|[A-Za-z0-9+/_-]{16}"""
 )
+_LOOK = re.compile(_WORTH_A_LOOK)
 
 RESULT = "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
 
@@ -107,16 +111,56 @@ def _unpack(data: bytes) -> bytes:
             return data
 
 
-def _base64_text(run: str) -> str | None:
-    """The readable text of a base64 run, or None if it holds none."""
-    body = run.rstrip("=").replace("-", "+").replace("_", "/")
-    if len(body) % 4 == 1:
-        return None
-    try:
-        text = _unpack(base64.b64decode(body + "=" * (-len(body) % 4))).decode()
-    except (ValueError, UnicodeDecodeError):
+def _base64_blocks(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Places of lines that make up base64 texts: each run alone, and runs with those on the next lines.
+
+    Wrapped lines are equally long, but for the first, which may follow other text, and the last. So a block begins
+    wherever the length changes, and a line of other text before it does no harm.
+    """
+    inside = -1
+    for m in _BASE64.finditer(text):
+        yield [m.span()]
+        begun, inside = m.start() == inside, -1
+        line = None if m[0].endswith("=") else _NEXT_LINE.match(text, m.end())
+        if line and len(line[1]) == len(m[0]):
+            inside = line.start(1)
+        if line and not begun:
+            block, width = [m.span()], max(len(m[0]), len(line[1]))
+            while line:
+                block.append(line.span(1))
+                ended = len(line[1]) < width or line[1].endswith("=")
+                line = None if ended else _NEXT_LINE.match(text, line.end())
+                line = line if line and len(line[1]) <= width else None
+            yield block
+
+
+def _bytes_of(text: str) -> np.ndarray:
+    """How many bytes each character was decoded from; bytes that are not UTF-8 are surrogates."""
+    code = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    return np.where((code >= 0xDC80) & (code < 0xDD00), 1, 1 + (code >= 0x80) + (code >= 0x800) + (code >= 0x10000))
+
+
+def _base64_layer(layer: Layer, lines: list[tuple[int, int]]) -> Layer | None:
+    """What the lines decode to, or None if nothing can be found in it. Bytes that are no text stay as surrogates."""
+    body = "".join(layer.text[i:j] for i, j in lines).rstrip("=").replace("-", "+").replace("_", "/")
+    body = body[: len(body) - (len(body) % 4 == 1)]
+    data = base64.b64decode(body + "=" * (-len(body) % 4))
+    plain = _unpack(data)
+    text = plain.decode("utf-8", "surrogateescape")
+    if not _LOOK.search(text):
         return None
-    return text if text and all(c.isprintable() or c in "\t\n\r" for c in text) else None
+    start, end = layer.start[[i for i, _ in lines]], layer.end[[j - 1 for _, j in lines]]
+    if len(lines) == 1 or plain is not data:
+        return Layer(text, np.broadcast_to(start[0], len(text)), np.broadcast_to(end[-1], len(text)))
+    size = _bytes_of(text)
+    after = np.cumsum(size)
+    edges = np.cumsum([j - i for i, j in lines])
+    first, last = (np.searchsorted(edges, at, "right") for at in ((after - size) * 4 // 3, (after * 8 - 1) // 6))
+    if lines[-1][1] - lines[-1][0] < WORD:
+        rest = int(np.searchsorted(last, len(lines) - 1))
+        if not all(c.isprintable() or c.isspace() for c in text[rest:]):
+            text, first, last = text[:rest], first[:rest], last[:rest]
+    return Layer(text, start[first], end[last])
 
 
 def secrets(text: str) -> tuple[list[Span], list[Span]]:
@@ -130,10 +174,7 @@ def secrets(text: str) -> tuple[list[Span], list[Span]]:
     while work:
         layer = work.pop()
         decoded = [_unescape(layer, _URL, _url_bytes), _unescape(layer, _UNICODE, _code_point)]
-        for m in _BASE64.finditer(layer.text):
-            if inner := _base64_text(m[0]):
-                whole = (int(layer.start[m.start()]), int(layer.end[m.end() - 1]))
-                decoded.append(Layer(inner, np.full(len(inner), whole[0]), np.full(len(inner), whole[1])))
+        decoded += [_base64_layer(layer, lines) for lines in _base64_blocks(layer.text)]
         for new in decoded:
             if new and new.text and (place := (new.text, int(new.start[0]), int(new.end[-1]))) not in seen:
                 seen.add(place)
