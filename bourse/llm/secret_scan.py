@@ -1,6 +1,6 @@
 """Finding credentials in texts, also where they are hidden below layers of encoding.
 
-Each text starts a worklist of layers. A layer is searched for credentials; then its URL escapes, its Unicode escapes
+Each text is the first of its layers. A layer is searched for credentials; then its URL escapes, its Unicode escapes
 and its base64 runs (unpacked if compressed) are decoded into further layers, until nothing new appears. A layer that
 was seen before at the same place is not followed again, so encodings that lead back to each other end. Every character
 of a layer carries the span of the original text that it came from.
@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import base64
 import bz2
+import codecs
 import hashlib
 import re
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -37,7 +39,9 @@ _BREAK = r"[\x20\t]*(?:\r\n?|\n)[\x20\t>]*"
 _BASE64 = re.compile(rf"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{{16,}}+|[A-Za-z0-9+/_-]++(?={_BREAK}[A-Za-z0-9+/_-]{{16}}))={{0,2}}")
 _NEXT_LINE = re.compile(rf"""{_BREAK}([A-Za-z0-9+/_-]++={{0,2}})(?=[\x20\t]*(?:[\r\n]|\Z)|["'`<)\]}};])""")
 WORD = 16  # a last line shorter than this may be a word after the base64 text
-LARGEST_LAYER = 64 << 20  # bytes that one compressed run may unpack to, so that a text can't exhaust a worker
+PIECE = 1 << 20  # bytes that are unpacked at a time, so that a text can't exhaust a worker
+# The last place where a text can be cut, as neither a credential nor an encoding goes across it.
+_CUT = re.compile(r"(?s:.*)(?:[,!?(\[{|*&^$#@~]|[g-z]\x20(?=[A-Za-z]))")
 
 # Any text with a credential or a layer matches this; it runs over whole batches outside Python.
 _WORTH_A_LOOK = (
@@ -96,19 +100,67 @@ def _unescape(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
     return Layer("".join([*parts, layer.text[last:]]), np.concatenate([*starts, layer.start[last:]]), np.concatenate([*ends, layer.end[last:]]))
 
 
-def _unpack(data: bytes) -> bytes:
-    """Undo compressions, as many as there are."""
-    while True:
-        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and data[1:2] in (b"\x01", b"\x5e", b"\x9c", b"\xda"):
-            tool, errors = zlib.decompressobj(wbits=47), zlib.error
-        elif data[:3] == b"BZh":
-            tool, errors = bz2.BZ2Decompressor(), OSError
-        else:
-            return data
-        try:
-            data = tool.decompress(data, LARGEST_LAYER)
-        except errors:
-            return data
+def _decompressor(head: bytes):
+    """A tool for compressed data that begins so, or None."""
+    if head[:2] == b"\x1f\x8b":
+        return zlib.decompressobj(wbits=31)
+    if head[:1] == b"\x78" and head[1:2] in (b"\x01", b"\x5e", b"\x9c", b"\xda"):
+        return zlib.decompressobj()
+    return bz2.BZ2Decompressor() if head[:3] == b"BZh" else None
+
+
+def _members(pieces: Iterable[bytes]) -> Iterator[bytes]:
+    """What compressed data unpacks to, all members that follow each other, up to anything else or damage."""
+    held, tool = b"", None
+    for piece in pieces:
+        held += piece
+        while held:
+            if tool is None:
+                held = held.lstrip(b"\0")  # members may be padded
+                if len(held) < 3:
+                    break
+                if (tool := _decompressor(held)) is None:
+                    return
+            more = True
+            while more:
+                try:
+                    out = tool.decompress(held, PIECE)
+                except (zlib.error, OSError):
+                    return
+                if out:
+                    yield out
+                held = getattr(tool, "unconsumed_tail", b"")
+                more = not tool.eof and (held or len(out) == PIECE)
+            if tool.eof:
+                held, tool = tool.unused_data, None
+
+
+def _unpack(pieces: Iterator[bytes], outer: tuple[bytes, ...] = ()) -> Iterator[bytes]:
+    """Undo compressions, as many as there are. Data that unpacks to itself ends."""
+    head = next(pieces, b"")
+    while len(head) < 3 and (more := next(pieces, b"")):
+        head += more
+    if head in outer:
+        return
+    if _decompressor(head):
+        inner = _members(chain([head], pieces))
+        if first := next(inner, b""):
+            yield from _unpack(chain([first], inner), (*outer, head))
+            return
+    yield head
+    yield from pieces
+
+
+def _texts(pieces: Iterable[bytes]) -> Iterator[str]:
+    """The pieces as texts, cut where nothing that can be found is cut. Bytes that are no text stay as surrogates."""
+    decoder, held = codecs.getincrementaldecoder("utf-8")("surrogateescape"), []
+    for piece in pieces:
+        text = decoder.decode(piece)
+        if cut := _CUT.match(text):
+            yield "".join([*held, text[: cut.end()]])
+            held, text = [], text[cut.end() :]
+        held.append(text)
+    yield "".join([*held, decoder.decode(b"", True)])
 
 
 def _base64_blocks(text: str) -> Iterator[list[tuple[int, int]]]:
@@ -140,18 +192,22 @@ def _bytes_of(text: str) -> np.ndarray:
     return np.where((code >= 0xDC80) & (code < 0xDD00), 1, 1 + (code >= 0x80) + (code >= 0x800) + (code >= 0x10000))
 
 
-def _base64_layer(layer: Layer, lines: list[tuple[int, int]]) -> Layer | None:
-    """What the lines decode to, or None if nothing can be found in it. Bytes that are no text stay as surrogates."""
+def _base64_layers(layer: Layer, lines: list[tuple[int, int]]) -> Iterator[Layer]:
+    """What the lines decode to, in pieces if it was compressed, without those in which nothing can be found."""
     body = "".join(layer.text[i:j] for i, j in lines).rstrip("=").replace("-", "+").replace("_", "/")
     body = body[: len(body) - (len(body) % 4 == 1)]
     data = base64.b64decode(body + "=" * (-len(body) % 4))
-    plain = _unpack(data)
-    text = plain.decode("utf-8", "surrogateescape")
-    if not _LOOK.search(text):
-        return None
     start, end = layer.start[[i for i, _ in lines]], layer.end[[j - 1 for _, j in lines]]
-    if len(lines) == 1 or plain is not data:
-        return Layer(text, np.broadcast_to(start[0], len(text)), np.broadcast_to(end[-1], len(text)))
+    packed = _decompressor(data) and next(_members([data]), b"")
+    if packed or len(lines) == 1:
+        parts = (data[i : i + PIECE] for i in range(0, len(data), PIECE))
+        for text in _texts(_unpack(parts)) if packed else [data.decode("utf-8", "surrogateescape")]:
+            if _LOOK.search(text):
+                yield Layer(text, np.broadcast_to(start[0], len(text)), np.broadcast_to(end[-1], len(text)))
+        return
+    text = data.decode("utf-8", "surrogateescape")
+    if not _LOOK.search(text):
+        return
     size = _bytes_of(text)
     after = np.cumsum(size)
     edges = np.cumsum([j - i for i, j in lines])
@@ -160,7 +216,21 @@ def _base64_layer(layer: Layer, lines: list[tuple[int, int]]) -> Layer | None:
         rest = int(np.searchsorted(last, len(lines) - 1))
         if not all(c.isprintable() or c.isspace() for c in text[rest:]):
             text, first, last = text[:rest], first[:rest], last[:rest]
-    return Layer(text, start[first], end[last])
+    yield Layer(text, start[first], end[last])
+
+
+def _decoded(layer: Layer) -> Iterator[Layer]:
+    """The layers right below this one, each made when it is asked for."""
+    for pattern, decode in ((_URL, _url_bytes), (_UNICODE, _code_point)):
+        if new := _unescape(layer, pattern, decode):
+            yield new
+    for lines in _base64_blocks(layer.text):
+        yield from _base64_layers(layer, lines)
+
+
+def _key(layer: Layer) -> tuple[bytes, int, int]:
+    """Tells layers apart by text and place, without keeping the text."""
+    return hashlib.blake2b(layer.text.encode("utf-8", "surrogatepass")).digest(), int(layer.start[0]), int(layer.end[-1])
 
 
 def secrets(text: str) -> tuple[list[Span], list[Span]]:
@@ -170,16 +240,16 @@ def secrets(text: str) -> tuple[list[Span], list[Span]]:
         return base, base
     found = set(base)
     places = np.arange(len(text) + 1)
-    work, seen = [Layer(text, places[:-1], places[1:])], {(text, 0, len(text))}
+    whole = Layer(text, places[:-1], places[1:])
+    work, seen = [_decoded(whole)], {_key(whole)}
     while work:
-        layer = work.pop()
-        decoded = [_unescape(layer, _URL, _url_bytes), _unescape(layer, _UNICODE, _code_point)]
-        decoded += [_base64_layer(layer, lines) for lines in _base64_blocks(layer.text)]
-        for new in decoded:
-            if new and new.text and (place := (new.text, int(new.start[0]), int(new.end[-1]))) not in seen:
-                seen.add(place)
-                work.append(new)
-                found |= {Span(int(new.start[s]), kind, int(new.end[e - 1])) for s, kind, e in plain_secrets(new.text)}
+        new = next(work[-1], None)
+        if new is None:
+            work.pop()
+        elif new.text and (key := _key(new)) not in seen:
+            seen.add(key)
+            work.append(_decoded(new))
+            found |= {Span(int(new.start[s]), kind, int(new.end[e - 1])) for s, kind, e in plain_secrets(new.text)}
     return base, sorted(found)
 
 
