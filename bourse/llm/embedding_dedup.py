@@ -2,8 +2,10 @@
 
 The graph starts from random cuts of the space: vectors on the same side of all planes are neighbours. Then neighbours
 of a vector are compared with each other, as they are likely close, and every vector keeps the nearest that it has met.
-Lists that are full of near-duplicates grow. A sample compared with all vectors tells how many links the graph has
-found, and the turns end when hardly any is missing. Within the groups that it connects, all vectors are compared.
+Lists that are full of near-duplicates grow, and further random cuts bring together pairs that nothing leads to. A sample
+compared with all vectors tells what share of its links a vector has found, so that lone pairs count as much as large
+groups. The turns end when hardly any is missing and hardly any is new. Within the groups that the graph connects, all
+vectors are compared.
 """
 
 from __future__ import annotations
@@ -28,9 +30,10 @@ NEIGHBOURS = 8
 CUTS = 5  # random cuts of the space
 LEAF = 256  # vectors of one cut, about
 HUB = 512  # neighbours of a vector that are compared in one piece
-AUDITED = 1024  # vectors compared with all others to measure recall
+AUDITED = 1024  # vectors compared with all others at a time to measure recall, until so many have links
+DRAWS = 16  # at most; where links are so rare, the turns end by the links that are new
 RECALL = 0.995
-TURNS = 6
+LONGEST = 512  # neighbours of a vector that are kept
 CELL = 1024
 
 _LIST = "id long, near long, cosine float"
@@ -55,14 +58,14 @@ def _lists(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "near", "cosine"])
 
 
-def first_neighbours(nodes: DataFrame, n: int) -> DataFrame:
-    """Neighbour lists from random cuts of the space into leaves."""
+def random_neighbours(nodes: DataFrame, n: int, turn: int) -> DataFrame:
+    """Neighbour lists from random cuts of the space into leaves, other cuts in each turn."""
     planes = max(1, int(np.log2(max(2, n / LEAF))))
 
     def cut(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             x = unit(frame["vector"])
-            normal = np.random.default_rng(5).normal(size=(x.shape[1], CUTS, planes + 1))
+            normal = np.random.default_rng(5 + turn).normal(size=(x.shape[1], CUTS, planes + 1))
             side = np.einsum("nd,dcp->ncp", x, normal)
             leaf = ((side[:, :, :-1] > 0) << np.arange(planes)).sum(2) * CUTS + np.arange(CUTS)
             for c in range(CUTS):
@@ -112,19 +115,38 @@ def neighbours_of_neighbours(lists: DataFrame, nodes: DataFrame) -> DataFrame:
     return with_unit.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, _LIST)
 
 
-def true_links(nodes: DataFrame) -> DataFrame:
+def true_links(nodes: DataFrame, n: int) -> DataFrame:
     """All links (id, near) of a sample of vectors, by comparison with every vector."""
-    sample = nodes.orderBy(F.xxhash64("id"), "id").limit(AUDITED).toPandas()  # bounded
-    sent = nodes.sparkSession.sparkContext.broadcast((sample["id"].to_numpy(), unit(sample["vector"])))
 
-    def compare(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, x = sent.value
-        for frame in frames:
-            i, j = np.nonzero(x @ unit(frame["vector"]).T >= SIMILARITY)
-            found = pd.DataFrame({"id": ids[i], "near": frame["id"].to_numpy()[j]})
-            yield found[found["id"] != found["near"]]
+    def links_of(draw: int) -> DataFrame:
+        sample = nodes.orderBy(F.xxhash64("id"), "id").offset(draw * AUDITED).limit(AUDITED).toPandas()  # bounded
+        sent = nodes.sparkSession.sparkContext.broadcast((sample["id"].to_numpy(), unit(sample["vector"])))
+
+        def compare(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            ids, x = sent.value
+            for frame in frames:
+                i, j = np.nonzero(x @ unit(frame["vector"]).T >= SIMILARITY)
+                found = pd.DataFrame({"id": ids[i], "near": frame["id"].to_numpy()[j]})
+                yield found[found["id"] != found["near"]]
+
+        return nodes.mapInPandas(compare, "id long, near long").checkpoint()
+
+    links = links_of(0)
+    for draw in range(1, min(DRAWS, -(-n // AUDITED))):
+        if links.select("id").distinct().count() >= AUDITED:
+            break
+        links = links.union(links_of(draw))
+    return links
+
 
-    return nodes.mapInPandas(compare, "id long, near long")
+def recall(wanted: DataFrame, groups: DataFrame) -> float:
+    """The share of its links that a vector is connected by, on average over the vectors that have any."""
+    ends = wanted.join(groups.withColumnRenamed("node", "id"), "id", "left").join(
+        groups.select(F.col("node").alias("near"), F.col("component").alias("other")), "near", "left"
+    )
+    found = F.coalesce(F.col("component") == F.col("other"), F.lit(False)).cast("double")
+    share = ends.groupBy("id").agg(F.avg(found).alias("share")).agg(F.avg("share")).first()[0]
+    return 1.0 if share is None else share
 
 
 def link_vectors(embeddings: DataFrame) -> DataFrame:
@@ -137,19 +159,20 @@ def link_vectors(embeddings: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(embeddings.sparkSession)
     rows = packed(embeddings).checkpoint()
     nodes = rows.groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")).checkpoint()
-    wanted = true_links(nodes).checkpoint()
-    n, all_links = nodes.count(), wanted.count()
-    lists = keep_nearest(first_neighbours(nodes, n), NEIGHBOURS).checkpoint()
-    for turn in range(TURNS):
-        longest = NEIGHBOURS << turn + 1
-        lists = keep_nearest(lists.union(neighbours_of_neighbours(lists, nodes)), longest).checkpoint()
+    n = nodes.count()
+    wanted = true_links(nodes, n)
+    lists = keep_nearest(random_neighbours(nodes, n, 0), NEIGHBOURS).checkpoint()
+    connected, new, turn = 0, 1, 0
+    while new > (1 - RECALL) * connected or recall(wanted, groups) < RECALL:
+        met = lists.union(neighbours_of_neighbours(lists, nodes))
+        if turn:
+            met = met.union(random_neighbours(nodes, n, turn))
+        turn += 1
+        lists = keep_nearest(met, min(LONGEST, NEIGHBOURS << turn)).checkpoint()
         close = lists.where(F.col("cosine") >= SIMILARITY - SLACK)
         groups = connected_components(close.select(F.col("id").alias("a"), F.col("near").alias("b"))).checkpoint()
-        ends = wanted.join(groups.withColumnRenamed("node", "id"), "id").join(
-            groups.select(F.col("node").alias("near"), F.col("component").alias("other")), "near"
-        )
-        if ends.where("component = other").count() >= RECALL * all_links:
-            break
+        before, connected = connected, groups.where("node <> component").count()
+        new = connected - before
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Links of each vector within a cell, and one that leads to the first vector it is connected with there."""

@@ -51,3 +51,17 @@ def test_links_equal_brute_force(spark, table, vectors):
     assert got.component_id[:1500].tolist() == root.tolist()
     assert len(got) == 1504 and (got.n_links[1500:] == 0).all() and got.kept[1500:].all()
     assert link_vectors(table.where("false")).count() == 0
+
+
+def test_lone_pairs_beside_a_large_group(spark):
+    random = np.random.default_rng(1)
+    x = random.normal(size=(8400, 32))
+    x[4000:8000] = x[:4000] + 0.31 * random.normal(size=(4000, 32))
+    x[8000:] = x[8000] + 0.05 * random.normal(size=(400, 32))
+    x = x.astype(np.float32)
+    got = link_vectors(spark.createDataFrame([(i, v.tolist(), "x") for i, v in enumerate(x)], SCHEMA)).toPandas().set_index("vec_id").sort_index()
+    unit = x / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum(1) - 1
+    paired = links[:8000] > 0
+    assert paired.sum() > 3000 and (got.n_links[:8000][paired] > 0).mean() >= 0.999
+    assert got.n_links[8000:].tolist() == links[8000:].tolist()
