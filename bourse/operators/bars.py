@@ -88,7 +88,10 @@ def bar_price(amount: str = "amount", volumn: str = "volumn") -> Column:
 
 
 def resample_bars(bars: DataFrame, minutes: int) -> DataFrame:
-    """Coarser bars of ``minutes`` from one-minute bars, stamped at the end of their span."""
+    """Coarser bars of ``minutes`` from one-minute bars, stamped at the end of their span.
+
+    The price of a bar without volume is its close, as in the one-minute feed.
+    """
     df = bars.withColumn("_stamp", ceil_stamp("time", minutes))
     out = df.groupBy("symbol", F.col("_stamp").alias("time")).agg(
         *ohlc_aggs(F.col("time"), "open", "close", "high", "low"),
@@ -96,6 +99,5 @@ def resample_bars(bars: DataFrame, minutes: int) -> DataFrame:
         F.sum("amount").alias("amount"),
         F.count(F.lit(1)).alias("bars"),
     )
-    return out.select(
-        "symbol", "time", "open", "close", "high", "low", "volumn", "amount", bar_price().alias("price"), "bars"
-    )
+    price = F.when(F.col("volumn") == 0, F.col("close")).otherwise(bar_price())
+    return out.select("symbol", "time", "open", "close", "high", "low", "volumn", "amount", price.alias("price"), "bars")

@@ -6,8 +6,9 @@ list of condition texts. The bars are read with an explicit schema, narrowed by
 symbol and time (these predicates reach the parquet scan), filtered by the
 conditions, registered as a view of the call's own and queried with ``SELECT <target>``.
 
-The projection must parse as the arguments of one expression, so it cannot name other
-tables, and neither it nor a condition may hold a subquery.
+The projection must parse as the arguments of one expression, and the analysed query may
+read nothing but the bars: one with a subquery or another table is refused, however its text
+is written. So are functions that call Java methods or take names from text.
 
 Each condition is parsed on its own and the parsed conditions are AND-ed, so an
 element containing ``or`` stays one unit, and text that is not a single
@@ -34,18 +35,27 @@ from bourse.operators.bars import resample_bars
 from bourse.plans.ingest import latest_minute_bars
 from bourse.sources.tables import read_table
 
-_QUOTED = re.compile(r"'(?:[^'\\]|\\.)*'|\"(?:[^\"\\]|\\.)*\"|`[^`]*`|--[^\n]*|/\*.*?\*/", re.DOTALL)
-_SUBQUERY = re.compile(r"\(\s*(select|with|table|values|from|map|reduce)\b", re.IGNORECASE)
+_FOREIGN_CALL = re.compile(r"\b(try_reflect|reflect|java_method|identifier)\b", re.IGNORECASE)
 _ANALYSIS = threading.Lock()  # callers share the session's settings
 
 
 def _checked(text: str) -> str:
-    """Caller text without subqueries; quoted text and comments are not looked at."""
-    if _SUBQUERY.search(_QUOTED.sub(" ", text)):
-        raise ValueError("subqueries are not allowed")
+    """Caller text that calls no Java methods and no functions named by text; quoted text is looked at as well."""
+    if _FOREIGN_CALL.search(text):
+        raise ValueError("the request calls a function that is not allowed")
     return text
 
 
+def _only_reads(query: DataFrame, bars: DataFrame) -> DataFrame:
+    """``query``, if its analysed plan has no subquery and no other source than ``bars``."""
+    plan, own = (df._jdf.queryExecution().analyzed() for df in (query, bars))
+    patterns = getattr(query.sparkSession._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern$")
+    subquery = getattr(patterns, "MODULE$").PLAN_EXPRESSION()
+    if plan.containsPattern(subquery) or plan.collectLeaves().size() != own.collectLeaves().size():
+        raise ValueError("the request may only read the bars")
+    return query
+
+
 @contextmanager
 def _null_on_error(spark: SparkSession):
     """Analyse caller SQL with non-ANSI arithmetic (x / 0 is NULL); the setting is restored after."""
@@ -83,13 +93,14 @@ def query_bars(
         df = resample_bars(latest_minute_bars(df), period)
     with _null_on_error(spark):
         F.expr(f"struct({_checked(target)}\n)")  # refuses anything but a select list
+        source = df
         conds = [F.expr(_checked(c)) for c in (conditions or [])]
         if conds:
-            df = df.where(reduce(lambda a, b: a & b, conds))
+            df = _only_reads(df.where(reduce(lambda a, b: a & b, conds)), source)
         view = f"minute_bars_{uuid.uuid4().hex}"
         df.createOrReplaceTempView(view)
         try:
-            return spark.sql(f"SELECT {target}\nFROM {view}")
+            return _only_reads(spark.sql(f"SELECT {target}\nFROM {view}"), source)
         finally:
             spark.catalog.dropTempView(view)
 

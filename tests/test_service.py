@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bourse.functions.numbers import coerce_number, direction_flag
+from bourse.operators.bars import resample_bars
 from bourse.operators.models import fit_selected, forest, forest_grid, prepare_training
 from bourse.plans import adhoc, draft, features
 from bourse.session import output_path
@@ -38,6 +39,35 @@ def test_other_tables_are_refused(spark, bars, target):
         adhoc.query_bars(spark, bars, "close", [target]).count()
 
 
+@pytest.mark.parametrize("text", [
+    r"r'\' || (select max(s) from other) || 'x'",
+    "'a' -- it's\r || (select max(s) from other)",
+    "close in (select 1)",
+    "exists(select 1 from other)",
+    "java_method('java.lang.Math', 'abs', 1)",
+    "`reflect`('java.lang.Math', 'abs', 1)",
+    "identifier('java_' || 'method')('java.lang.Math', 'abs', 1)",
+])
+def test_no_text_reads_anything_but_the_bars(spark, bars, text):
+    spark.createDataFrame([("made up",)], "s string").createOrReplaceTempView("other")
+    with pytest.raises(Exception):
+        adhoc.query_bars(spark, bars, text)
+    with pytest.raises(Exception):
+        adhoc.query_bars(spark, bars, "close", [f"({text}) is not null"])
+    spark.catalog.dropTempView("other")
+
+
+def test_text_that_only_looks_like_a_subquery_is_answered(spark, bars):
+    assert adhoc.query_bars(spark, bars, "'(select 1)' as quoted, close", ["'(table x)' <> ''"]).count() == 5
+
+
+def test_coarser_bar_without_volume_takes_its_close(spark):
+    rows = [("700000", datetime(2026, 1, 5, 9, 31 + i), 10.0, 10.5 + i, 11.0, 9.0, 100.0 * (i > 4), 1e5 * (i > 4)) for i in range(10)]
+    minutes = spark.createDataFrame(rows, "symbol string, time timestamp_ntz, open double, close double, high double, low double, volumn double, amount double")
+    got = {r.time.minute: r.price for r in resample_bars(minutes, 5).collect()}
+    assert got == {35: 14.5, 40: 10.0}
+
+
 def test_callers_do_not_meet(spark, bars):
     first = adhoc.query_bars(spark, bars, "close", ["close > 13"])
     second = adhoc.query_bars(spark, bars, "close", ["close < 11"])
