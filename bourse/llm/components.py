@@ -9,27 +9,40 @@ from pyspark.sql import functions as F
 from bourse.session import ensure_checkpoint_dir
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str, size: int) -> DataFrame:
+    """``rows`` joined with ``table``, which has one row for each ``key`` and, as ``_rows``, how many of ``rows`` have it.
+
+    ``size`` is the number of ``rows``. A key that holds a thousandth of them or more goes to every task, so its rows stay
+    where they are; there are a thousand such keys at most. All other rows meet their key by a shuffle.
+    """
+    often = F.col("_rows") * 1000 >= size
+    hot = F.broadcast(table.where(often).drop("_rows"))
+    usual = rows.join(hot.select(key), key, "left_anti").join(table.where(~often).drop("_rows"), key)
+    return rows.join(hot, key).unionByName(usual)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (a, b), whole numbers; a component is named by its smallest node.
 
     Large-star and small-star steps by turns hang all neighbours of a node on the smallest one, until nothing moves.
-    Minima are found before rows meet, so a node with very many edges is no burden to one task. Each turn is a
-    checkpoint in the shared folder, which keeps the plan short and survives lost executors.
+    Minima are found before rows meet, and those of nodes with very many edges are sent to all tasks, so no task has to
+    take all edges of one node. Each turn is a checkpoint in the shared folder, which keeps the plan short and survives
+    lost executors.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     pairs = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
-    before = None
+    size, before = pairs.count(), None
     while True:
         both = pairs.union(pairs.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
+        least = both.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("_rows")).select("a", F.least("a", "m").alias("m"), "_rows")
+        large = look_up(both, least, "a", 2 * size).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct().checkpoint()
+        least = large.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("_rows"))
+        small = look_up(large, least, "a", large.count()).select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
         pairs = small.select("e.a", "e.b").where("a <> b").distinct().checkpoint()
         now = pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             return pairs.select(F.col("a").alias("node"), F.col("b").alias("component")).union(pairs.select("b", "b").distinct())
-        before = now
+        size, before = now[0], now
 
 
 def spanning_links(a: np.ndarray, b: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:

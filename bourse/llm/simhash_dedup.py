@@ -15,9 +15,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from bourse.llm.components import connected_components, spanning_links
+from bourse.llm.components import connected_components, look_up, spanning_links
 from bourse.llm.groups import pair_cells, whole_groups
 from bourse.llm.text import SPACE, split_words, text_slices
 from bourse.session import ensure_checkpoint_dir
@@ -71,13 +70,14 @@ def fingerprints(texts: pa.Array) -> np.ndarray:
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """(doc_id, print) per row of ``docs`` (doc_id, text); the fingerprint is a signed 64-bit number."""
+    """(doc_id, digest, print) per row of ``docs`` (doc_id, text): a hash of the text and the fingerprint, both signed."""
 
     def prints(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches, 2 << 20):
-            yield pa.RecordBatch.from_arrays([batch.column(0), fingerprints(texts).view(np.int64)], ["doc_id", "print"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), fingerprints(texts).view(np.int64)], ["doc_id", "digest", "print"])
 
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(prints, "doc_id long, print long")
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("digest"), "text")
+    return rows.mapInArrow(prints, "doc_id long, digest long, print long")
 
 
 def close_pairs(prints: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,7 +92,8 @@ def close_pairs(prints: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.n
     member = np.full(len(padded), -1)
     member[slot] = np.arange(len(prints))
     bits = np.unpackbits(padded.view(np.uint8).reshape(-1, 64, 8), axis=2, bitorder="little")  # (block, member, bit)
-    planes = np.packbits(bits.transpose(2, 0, 1), axis=2, bitorder="little").view(np.uint64)[:, :, 0]
+    packed = np.ascontiguousarray(np.packbits(bits.transpose(2, 0, 1), axis=2, bitorder="little"))
+    planes = packed.view(np.uint64)[:, :, 0]
 
     # One comparison: a fingerprint against a block of its group that holds later ones.
     own = slot // 64
@@ -139,36 +140,40 @@ def link_fingerprints(prints: DataFrame) -> DataFrame:
     return dealt.mapInArrow(compare, "a long, b long")
 
 
+def group_documents(docs: DataFrame) -> DataFrame:
+    """Per row of ``docs`` (doc_id, text): doc_id, digest, print, and the print that names its group of near-duplicates."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    rows = fingerprint_documents(docs).checkpoint()  # so that texts are read once
+    named = rows.groupBy("print").agg(F.count("*").alias("_rows")).checkpoint()
+    found = connected_components(link_fingerprints(named.select("print")))
+    named = named.join(found.withColumnRenamed("node", "print"), "print", "left").select("print", F.coalesce("component", "print").alias("group"), "_rows")
+    return look_up(rows, named, "print", rows.count()).checkpoint()
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, fingerprint (16 hexadecimal digits) and component_id.
 
     Documents link if their fingerprints differ in at most 3 bits; component_id is the smallest doc_id that links
-    lead to, the document's own included. Null and empty texts have fingerprint zero and link like any other. Equal
-    fingerprints of rows without a doc_id only have no component; other columns are ignored.
+    lead to, the document's own included. Null and empty texts have fingerprint zero and link like any other. A group
+    in which no row has a doc_id has a null component_id; other columns are ignored.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    from_text = fingerprint_documents(docs).checkpoint()  # so that texts are read once
-    named = from_text.groupBy("print").agg(F.min("doc_id").alias("least")).checkpoint()
-    links = link_fingerprints(named.select("print"))
-    for end in ("a", "b"):
-        links = links.join(named.select(F.col("print").alias(end), F.col("least").alias(f"doc_{end}")), end)
-    component = connected_components(links.select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")))
-    least = named.join(component, named["least"] == component["node"], "left").select(
-        "print", F.coalesce("component", "least").alias("component_id")
-    )
+    rows = group_documents(docs)
+    least = rows.groupBy("group").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("_rows"))
     shown = F.lower(F.lpad(F.hex("print"), 16, "0"))
-    return from_text.join(least, "print").select("doc_id", shown.alias("fingerprint"), "component_id")
+    return look_up(rows, least, "group", rows.count()).select("doc_id", shown.alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of near-duplicates, that of the smallest doc_id; all columns stay.
 
-    Of rows that share a doc_id one stays, and of rows without one those with different texts.
+    Texts decide, not ids: unlike texts stay even if they share a doc_id or have none. Null and empty texts are one group.
     """
-    others = near_duplicates(docs.select("doc_id", "text")).where("doc_id <> component_id").select("doc_id").distinct()
-    copies = Window.partitionBy("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text"))).orderBy(F.xxhash64("text"))
-    first = docs.join(others, "doc_id", "left_anti").withColumn("_copy", F.row_number().over(copies)).where("_copy = 1")
-    return first.select(*docs.columns)
+    rows = group_documents(docs.select("doc_id", "text"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")).alias("first")
+    kept = rows.groupBy("group").agg(first).select(F.col("first.doc_id").alias("id"), F.col("first.digest").alias("digest"))
+    whole = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc"), F.xxhash64("text").alias("text"))
+    same = F.col("id").eqNullSafe(F.col("doc")) & (F.col("digest") == F.col("text"))
+    return whole.join(kept, same).dropDuplicates(["doc", "text"]).select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
