@@ -8,11 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def finite(column: str | Column = "embedding") -> Column:
+    """Whether a vector is there and has finite components only."""
+    vector = F.col(column) if isinstance(column, str) else column
+    return F.coalesce(F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))), F.lit(False))
+
+
 def usable(column: str | Column = "embedding") -> Column:
     """Whether a vector is there, not zero, and has finite components only."""
     vector = F.col(column) if isinstance(column, str) else column
-    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
+    return finite(vector) & F.coalesce(F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
 def packed(embeddings: DataFrame) -> DataFrame:
