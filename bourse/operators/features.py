@@ -136,12 +136,13 @@ def scaled_by_name(name: str, quartiles: str) -> Column:
     return F.expr(f"(`{name}` - {q}[1]) / (CASE WHEN {q}[2] = {q}[0] THEN 1.0 ELSE {q}[2] - {q}[0] END)")
 
 
-def with_quartiles(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
-    """Add ``<c>__q`` = per-series quartiles of each column.
+def with_quartiles(df: DataFrame, key: str, cols: Sequence[str], known: str = "true") -> DataFrame:
+    """Add ``<c>__q`` = per-series quartiles of each column, over the rows where the SQL condition ``known`` holds.
 
     Computed as a window aggregate over the series, so it reuses the partitioning
     of the feature window: no join and no second shuffle.
     """
     over = f"OVER (PARTITION BY `{key}`)"
     levels = ", ".join(str(q) for q in QUARTILES)
-    return df.withColumns({f"{c}__q": F.expr(f"percentile(`{c}`, array({levels})) {over}") for c in cols})
+    value = "`{}`" if known == "true" else f"CASE WHEN {known} THEN `{{}}` END"
+    return df.withColumns({f"{c}__q": F.expr(f"percentile({value.format(c)}, array({levels})) {over}") for c in cols})

@@ -1,64 +1,97 @@
-"""Evaluation of a boosted-tree direction model, board by board, on the exploratory feature set.
+"""Evaluation of a boosted-tree direction model of its own for each board, on the exploratory feature set.
 
-One gradient-boosted tree classifier learns from the train rows of all boards of the second provider (the first three
-quarters of each board's complete rows). Accuracy and F1 of class 1 on the validation rows, the 0/1 call for the latest
-row and the composite score F1 x call are then reported per board by grouped aggregations, so the number of fits does not
-grow with the number of boards. Quotes written as infinity are kept as the largest finite value, which a tree split
-treats the same way.
+For every board of the second provider, 225 settings of a gradient-boosted tree classifier are compared by 5-fold
+cross-validated accuracy on its train rows (the first three quarters of its complete rows). The chosen one, fitted on all
+train rows, gives accuracy and F1 of class 1 on the validation rows, the 0/1 call for the board's latest row and the
+composite score F1 x call. One Spark job compares all boards; a task takes one board, whose rows are bounded by the
+trading calendar, and one depth of trees.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import GBTClassifier
+from collections.abc import Sequence
+from itertools import product
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bourse.operators.metrics import classification_metrics
-from bourse.operators.models import assemble, binary_label
+from bourse.operators.boosting import boost, into_bins
+from bourse.operators.models import fold_column
 from bourse.plans.draft import DRAFT_FEATURES, KEY, draft_features, with_chronological_split
-from bourse.session import output_path
-
-ROUNDS, RATE, DEPTH, MIN_GAIN = 7, 0.02, 5, 0.007
-MAX_FINITE = 1.7976931348623157e308
+from bourse.session import run_path
 
+ROUNDS = (3, 4, 5, 6, 7)
+RATES = (0.02, 0.01, 0.007)
+DEPTHS = (3, 4, 5, 6, 7)
+MIN_GAINS = (0.02, 0.01, 0.007)
+FOLDS = 5
 
-def _finite(c: str):
-    return F.expr(
-        f"CASE WHEN `{c}` = double('inf') THEN {MAX_FINITE} WHEN `{c}` = double('-inf') THEN {-MAX_FINITE} ELSE `{c}` END"
-    )
+_FOUND = f"{KEY} string, rounds int, rate double, depth int, min_gain double, cv_accuracy double, tp long, fp long, fn long, tn long, pred double"
 
 
-def evaluation_frame(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Assembled rows of every board: train and valid rows, plus each board's latest row."""
-    flat = draft_features(spark, base_dir)
-    flat = flat.select(KEY, "trade_date", "pos", "y", *[_finite(c).alias(c) for c in DRAFT_FEATURES])
+def evaluation_rows(flat: DataFrame) -> DataFrame:
+    """Train and valid rows of every board, and its latest row as split 'latest': pos, fold, y and an array of features."""
     last = F.max("pos").over(Window.partitionBy(KEY))
     latest = flat.withColumn("_last", last).where(F.col("pos") == F.col("_last")).withColumn("split", F.lit("latest"))
     both = with_chronological_split(flat).unionByName(latest.drop("_last"))
-    return assemble(both, DRAFT_FEATURES).select(KEY, "split", "features", binary_label("y"))
+    features = F.array(*[F.col(c) for c in DRAFT_FEATURES])
+    return both.select(KEY, "pos", "split", fold_column(KEY, folds=FOLDS).alias("fold"), "y", features.alias("features"))
 
 
-def industry_model_evaluation(
-    spark: SparkSession,
-    base_dir: str,
-    out_dir: str | None = None,
-    rounds: int = ROUNDS,
-    rate: float = RATE,
-    depth: int = DEPTH,
-    min_gain: float = MIN_GAIN,
+def compare_settings(
+    rows: DataFrame, rounds: Sequence[int] = ROUNDS, rates: Sequence[float] = RATES, depths: Sequence[int] = DEPTHS,
+    min_gains: Sequence[float] = MIN_GAINS,
 ) -> DataFrame:
-    """Per board: the pooled model's validation accuracy and F1, next-day call and score F1 x call, best first."""
-    path = out_dir or output_path(spark, base_dir, "industry_model_evaluation")
-    evaluation_frame(spark, base_dir).write.mode("overwrite").parquet(f"{path}/rows")
-    data = spark.read.parquet(f"{path}/rows")
-    train = data.where("split = 'train'")
-    if train.isEmpty():
-        raise ValueError("no complete training rows: every row lacks a feature or its label")
-    model = GBTClassifier(maxIter=rounds, stepSize=rate, maxDepth=depth, minInfoGain=min_gain, seed=7).fit(train)
-    quality = classification_metrics(model.transform(data.where("split = 'valid'")), "prediction", "label", [KEY])
-    calls = model.transform(data.where("split = 'latest'")).select(KEY, F.col("prediction").alias("pred"))
-    scored = quality.join(calls, KEY).select(
-        F.col(KEY).alias("industry"), "accuracy", "f1", "pred", (F.col("f1") * F.col("pred")).alias("score")
-    )
-    scored.write.mode("overwrite").parquet(f"{path}/boards")
+    """Per board of ``rows`` (as from :func:`evaluation_rows`) and setting: mean accuracy over the folds, and of the model
+    fitted on all train rows its hits and misses on the validation rows and its call for the latest row.
+
+    A model of few rounds is the beginning of one of many. Boards without train or validation rows have no result.
+    """
+
+    def search(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values(["split", "pos"])
+        split, fold = frame["split"].to_numpy(), frame["fold"].to_numpy()
+        train, valid, latest = (split == s for s in ("train", "valid", "latest"))
+        if not train.any() or not valid.any():
+            return pd.DataFrame(columns=[c.split()[0] for c in _FOUND.split(", ")], dtype=object)
+        label = np.nan_to_num(frame["y"].to_numpy(float))
+        values = np.array(frame["features"].tolist(), float)
+        folds = [k for k in range(FOLDS) if (train & (fold == k)).any()]
+        fits = np.array([*(train & (fold != k) for k in folds), train])
+        settings = list(product(rates, min_gains))
+        rate, gain = (np.repeat(v, len(fits)) for v in zip(*settings))
+        odds = boost(into_bins(values, train), label, np.tile(fits, (len(settings), 1)), rate, gain, key[1], max(rounds))
+        calls = odds.reshape(len(odds), len(settings), len(fits), -1) > 0
+        out = []
+        for n, (i, (own_rate, own_gain)) in product(rounds, enumerate(settings)):
+            right = calls[n - 1, i] == (label == 1)
+            accuracy = np.mean([right[j, train & (fold == k)].mean() for j, k in enumerate(folds)])
+            up, hit = calls[n - 1, i, -1], right[-1]
+            counts = [int((valid & a & b).sum()) for a, b in ((up, hit), (up, ~hit), (~up, ~hit), (~up, hit))]
+            out.append((key[0], n, own_rate, key[1], own_gain, accuracy, *counts, float(up[latest].any())))
+        return pd.DataFrame(out, columns=[c.split()[0] for c in _FOUND.split(", ")])
+
+    dealt = rows.withColumn("depth", F.explode(F.array(*map(F.lit, depths))))
+    # A number of partitions of its own keeps adaptive execution from putting all boards into one task, small as they are.
+    dealt = dealt.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), KEY, "depth")
+    return dealt.groupBy(KEY, "depth").applyInPandas(search, _FOUND)
+
+
+def industry_model_evaluation(spark: SparkSession, base_dir: str, out_dir: str | None = None, **settings: Sequence) -> DataFrame:
+    """Per board: validation accuracy and F1 of its chosen model, next-day call and score F1 x call, best first.
+
+    ``settings`` are those of :func:`compare_settings`. Of settings with equal accuracy the one with the fewest and
+    shallowest trees counts, then the largest least gain and learning rate. The table is written and read back.
+    """
+    path = out_dir or run_path(spark, base_dir, "industry_model_evaluation")
+    draft_features(spark, base_dir).write.mode("overwrite").parquet(f"{path}/features")
+    found = compare_settings(evaluation_rows(spark.read.parquet(f"{path}/features")), **settings)
+    order = Window.partitionBy(KEY).orderBy(F.desc("cv_accuracy"), "rounds", "depth", F.desc("min_gain"), F.desc("rate"))
+    best = found.withColumn("_place", F.row_number().over(order)).where("_place = 1")
+    called = 2 * F.col("tp") + F.col("fp") + F.col("fn")
+    f1 = F.when(called > 0, 2 * F.col("tp") / called).otherwise(F.lit(0.0))
+    accuracy = (F.col("tp") + F.col("tn")) / (F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn"))
+    best.select(F.col(KEY).alias("industry"), accuracy.alias("accuracy"), f1.alias("f1"), "pred", (f1 * F.col("pred")).alias("score")).write.mode("overwrite").parquet(f"{path}/boards")
     return spark.read.parquet(f"{path}/boards").orderBy(F.col("score").desc(), F.col("industry"))

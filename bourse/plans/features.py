@@ -30,7 +30,7 @@ from bourse.operators.features import (
     with_quartiles,
 )
 from bourse.plans.bars import LEVELS, series_bars
-from bourse.session import output_path
+from bourse.session import run_path
 from bourse.sources.schemas import BAR_METRICS
 
 
@@ -74,20 +74,19 @@ def sma_rate_shipped(spark: SparkSession, base_dir: str) -> DataFrame:
 FEATURES = shipped_feature_names(BAR_METRICS)
 
 
-def scaled_flat(bars: DataFrame, key: str) -> DataFrame:
-    """Scaled feature matrix in flat form: ``key, trade_date``, the 344 scaled features,
-    ``y`` (scaled next-day direction, NULL on the last row) and ``is_latest``.
-
-    Two window operators over the same partitioning (series key): the first makes
-    lags and the next close, the second the per-series quartiles. One shuffle.
-    """
+def unscaled_flat(bars: DataFrame, key: str) -> DataFrame:
+    """The 344 features of every bar before scaling, with ``close__next`` and ``_has_next`` of the series' next bar."""
     base = by_series(bars.select(key, "trade_date", *BAR_METRICS), key)
     df = with_next_row(with_lags(base, key, BAR_METRICS, MAX_LAG), key, ["close"])
     cols = {}
     for m in BAR_METRICS:
         cols.update(shipped_feature_columns(m))
-    df = df.select(key, "trade_date", *[c.alias(n) for n, c in cols.items()], "_has_next", "close__next")
-    df = with_quartiles(df, key, FEATURES)
+    return df.select(key, "trade_date", *[c.alias(n) for n, c in cols.items()], "_has_next", "close__next")
+
+
+def scale_flat(df: DataFrame, key: str, known: str = "true") -> DataFrame:
+    """Unscaled features to scaled ones with ``y`` and ``is_latest``; quartiles are those of the rows where ``known`` holds."""
+    df = with_quartiles(df, key, FEATURES, known)
     s_next = scaled(F.col("close__next"), F.col("close__q"))
     p_next = scaled(F.col("close"), F.col("close_t1__q"))
     return df.select(
@@ -99,6 +98,16 @@ def scaled_flat(bars: DataFrame, key: str) -> DataFrame:
     )
 
 
+def scaled_flat(bars: DataFrame, key: str) -> DataFrame:
+    """Scaled feature matrix in flat form: ``key, trade_date``, the 344 scaled features,
+    ``y`` (scaled next-day direction, NULL on the last row) and ``is_latest``.
+
+    Two window operators over the same partitioning (series key): the first makes
+    lags and the next close, the second the per-series quartiles. One shuffle.
+    """
+    return scale_flat(unscaled_flat(bars, key), key)
+
+
 def layout(df: DataFrame, key: str, with_label: bool = True, fill_zero: bool = False) -> DataFrame:
     """Flat features to the published layout: per metric the value and three arrays."""
     def v(name):
@@ -131,7 +140,7 @@ def complete_rows(flat: DataFrame) -> DataFrame:
 
 def scaled_feature_dataset(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and write the scaled, labelled feature table of all stocks; return the written table."""
-    path = out_dir or output_path(spark, base_dir, "scaled_feature_dataset")
+    path = out_dir or run_path(spark, base_dir, "scaled_feature_dataset")
     layout(scaled_dataset(spark, base_dir, "stock"), "symbol").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -19,7 +19,7 @@ from bourse.functions.names import name_key
 from bourse.functions.numbers import coerce_number
 from bourse.operators.cleaning import DAILY_ORDER, latest_per_key, rank_current
 from bourse.plans.trades import ticks_to_minute_bars
-from bourse.session import output_path
+from bourse.session import run_path
 from bourse.sources.schemas import DAILY_COLUMNS
 from bourse.sources.tables import read_table
 
@@ -35,7 +35,7 @@ def _write(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 
 def _daily_ingest(spark: SparkSession, base_dir: str, table: str, key: str, out_dir: str | None) -> DataFrame:
-    root = out_dir or output_path(spark, base_dir, f"{table}_ingest")
+    root = out_dir or run_path(spark, base_dir, f"{table}_ingest")
     feed = read_table(spark, base_dir, table)
     cols = [key, "trade_date", *DAILY_COLUMNS, "fetched_at"]
     versions = rank_current(feed, [key, "trade_date"], DAILY_ORDER).select(
@@ -93,7 +93,7 @@ def accepted_minute_bars(spark: SparkSession, base_dir: str) -> DataFrame:
 def minute_bars_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load one-minute bars: collapse repeats, keep the latest delivery per stock and minute,
     mark inconsistent bars as rejected with a reason; one table partitioned by status and date."""
-    root = out_dir or output_path(spark, base_dir, "minute_bars_ingest")
+    root = out_dir or run_path(spark, base_dir, "minute_bars_ingest")
     latest = latest_minute_bars(read_table(spark, base_dir, "minute_bars"))
     judged = latest.withColumn("reason", minute_bar_reject_reason()).select(
         "*",
@@ -113,7 +113,7 @@ def minute_bars_backfill(spark: SparkSession, base_dir: str, out_dir: str | None
     bars = delivered.unionByName(ticks_to_minute_bars(spark, base_dir).withColumn("source", F.lit("trades")))
     bars = bars.withColumn("delivered", F.col("source") == "feed").withColumn("trade_date", F.to_date("time"))
     best = latest_per_key(bars, ["symbol", "time"], ["delivered"]).drop("delivered")
-    path = f"{out_dir or output_path(spark, base_dir, 'minute_bars_backfill')}/bars"
+    path = f"{out_dir or run_path(spark, base_dir, 'minute_bars_backfill')}/bars"
     return _write(best, path, "trade_date").select(*MINUTE_COLUMNS, "source")
 
 
@@ -129,7 +129,7 @@ def tick_reject_reason():
 def ticks_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the trade feed: one row per trade, side codes upper-cased, unusable trades
     (no price, no lots) quarantined with a reason; accepted trades partitioned by trade date."""
-    root = out_dir or output_path(spark, base_dir, "ticks_ingest")
+    root = out_dir or run_path(spark, base_dir, "ticks_ingest")
     # Repeats are identical copies, so rejects can be told apart at the scan, before the shuffle.
     feed = read_table(spark, base_dir, "ticks").select(*TICK_COLUMNS).withColumn("side", F.upper("side"))
     judged = feed.withColumn("reason", tick_reject_reason())
@@ -177,7 +177,7 @@ def coerced_board_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
 def board_index_text_coercion(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn the second provider's all-text quotes into typed rows; unreadable numbers become NULL,
     rows with an unreadable date go to a quarantine table."""
-    root = out_dir or output_path(spark, base_dir, "board_index_text_coercion")
+    root = out_dir or run_path(spark, base_dir, "board_index_text_coercion")
     raw = read_table(spark, base_dir, "board_index_text")
     typed = typed_board_quotes(raw)
     rejected = raw.where(parse_trade_date("trade_date").isNull()).withColumn("reason", F.lit("unreadable_trade_date"))

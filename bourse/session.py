@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -41,6 +42,11 @@ def output_path(spark: SparkSession, base_dir: str, *parts: str) -> str:
     return os.path.join(shared_dir(spark), "bourse", source, *parts)
 
 
+def run_path(spark: SparkSession, base_dir: str, *parts: str) -> str:
+    """A folder of its own for one run's output, so that a later run leaves what an earlier one returned as it is."""
+    return output_path(spark, base_dir, *parts, uuid.uuid4().hex)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable: set the checkpoint folder if unset."""
     if not spark.sparkContext.getCheckpointDir():

@@ -54,8 +54,8 @@ def test_industry_model_evaluation_reports_each_board(spark):
                          "low": f"{c * 0.99:.2f}", "close": f"{c:.2f}", "volume": "1000", "amount": f"{c * 1000:.1f}"})
     base = new_base()
     write_table(base, "board_index_text", rows)
-    out = evaluation.industry_model_evaluation(spark, base, out_dir=tempfile.mkdtemp(), rounds=3, rate=0.1, depth=2, min_gain=0.0).collect()
-    assert [r["industry"] for r in out] and set(r["industry"] for r in out) <= {"alpha", "beta"}
+    out = evaluation.industry_model_evaluation(spark, base, out_dir=tempfile.mkdtemp()).collect()
+    assert {r["industry"] for r in out} == {"alpha", "beta"}
     for r in out:
         assert 0 <= r["accuracy"] <= 1 and 0 <= r["f1"] <= 1 and r["pred"] in (0.0, 1.0)
         assert r["score"] == r["f1"] * r["pred"]
