@@ -1,7 +1,7 @@
 """Finding credentials in texts, also where they are hidden below layers of encoding.
 
 Each text is the first of its layers. A layer is searched for credentials; then its URL escapes, its Unicode escapes
-and its base64 runs (unpacked if compressed) are decoded into further layers, until nothing new appears. A layer that
+and its base64 runs, all unpacked if compressed, are decoded into further layers, until nothing new appears. A layer that
 was seen before at the same place is not followed again, so encodings that lead back to each other end. Every character
 of a layer carries the span of the original text that it came from.
 """
@@ -35,6 +35,9 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 
 _URL = re.compile(r"%[0-7][0-9A-Fa-f]|(?:%[89A-Fa-f][0-9A-Fa-f])+")
 _UNICODE = re.compile(r"\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
+# Compressed data written as escapes; some of its bytes may stand as they are.
+_ESCAPE = r"%[0-9A-Fa-f]{2}|\\x[0-9A-Fa-f]{2}"
+_PACKED = re.compile(rf"""(?i:%1f%8b|\\x1f\\x8b|(?:x|%78|\\x78)(?:%|\\x)(?:01|5e|9c|da)|(?:B|%42|\\x42)(?:Z|%5a|\\x5a)(?:h|%68|\\x68))(?:{_ESCAPE}|[^\s"'<>\\%])++""")
 _BREAK = r"[\x20\t]*(?:\r\n?|\n)[\x20\t>]*"
 _BASE64 = re.compile(rf"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{{16,}}+|[A-Za-z0-9+/_-]++(?={_BREAK}[A-Za-z0-9+/_-]{{16}}))={{0,2}}")
 _NEXT_LINE = re.compile(rf"""{_BREAK}([A-Za-z0-9+/_-]++={{0,2}})(?=[\x20\t]*(?:[\r\n]|\Z)|["'`<)\]}};])""")
@@ -219,11 +222,21 @@ def _base64_layers(layer: Layer, lines: list[tuple[int, int]]) -> Iterator[Layer
     yield Layer(text, start[first], end[last])
 
 
+def _escaped_layers(layer: Layer) -> Iterator[Layer]:
+    """What compressed data in URL or Unicode escapes unpacks to, in pieces, without those in which nothing can be found."""
+    for m in _PACKED.finditer(layer.text):
+        data = re.sub(_ESCAPE.encode(), lambda e: bytes.fromhex(e[0][-2:].decode()), m[0].encode("utf-8", "surrogatepass"))
+        for text in _texts(_members(data[i : i + PIECE] for i in range(0, len(data), PIECE))):
+            if _LOOK.search(text):
+                yield Layer(text, np.broadcast_to(layer.start[m.start()], len(text)), np.broadcast_to(layer.end[m.end() - 1], len(text)))
+
+
 def _decoded(layer: Layer) -> Iterator[Layer]:
     """The layers right below this one, each made when it is asked for."""
     for pattern, decode in ((_URL, _url_bytes), (_UNICODE, _code_point)):
         if new := _unescape(layer, pattern, decode):
             yield new
+    yield from _escaped_layers(layer)
     for lines in _base64_blocks(layer.text):
         yield from _base64_layers(layer, lines)
 
