@@ -1,29 +1,19 @@
-"""A table keyed by columns that streaming jobs upsert into, micro-batch by micro-batch.
+"""A bar table that streaming jobs write batch by batch, with one current row per key.
 
-Each micro-batch writes its rows to its own folder ``batch=<id>`` of the table
-(overwriting that folder, so a batch replayed after a restart replaces its own
-earlier output instead of adding to it). Readers resolve the current row of each
-key: the greatest ``order`` tuple wins, ties going by the remaining columns, so the
-table does not depend on how rows were cut into batches. Without ``order`` the latest
-batch wins.
-This is merge-on-read. :func:`compact` writes the current rows as one copy beside the table
-(``<table>_folded/upto=<last batch>``); readers then take the newest complete copy and the batches
-after it, so a running stream continues where it was. Batches and copies older than that are not
-read any more, and the table's owner may delete them.
-
-Every write is a plain parquet write below a shared folder, so the table, like
-the stream's checkpoint, survives the loss of executors or of the whole job.
+A micro-batch is a folder ``batch=<id>``, so a batch replayed after a restart replaces its own rows. The current row of a
+key has the greatest ``order`` tuple, ties going by the remaining columns, so it does not depend on how rows were cut into
+batches; without ``order`` the latest batch wins. :func:`fold` writes the current rows of whole years as a table of its own.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourse.operators.cleaning import latest_per_key
+from bourse.plans.rankings import write_partitions
 
 
 def batch_writer(path: str, columns: Sequence[str] | None = None):
@@ -31,36 +21,30 @@ def batch_writer(path: str, columns: Sequence[str] | None = None):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = batch.select(*columns) if columns else batch
-        out.write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
+        out.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
     return write
 
 
-def _last_folded(spark: SparkSession, path: str) -> int | None:
-    """The last batch in the newest complete copy made by :func:`compact`; None without one."""
-    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{path}_folded/upto=*/_SUCCESS")
-    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
-    return max((int(f.getPath().getParent().getName().split("=")[1]) for f in found or []), default=None)
-
-
 def read_current(spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """Current row per key: greatest ``order`` tuple, or the latest batch without one."""
     rows = spark.read.parquet(path)
-    cols = [c for c in rows.columns if c != "batch"]
-    folded = _last_folded(spark, path)
-    if folded is not None:
-        copy = spark.read.parquet(f"{path}_folded/upto={folded}").withColumn("batch", F.lit(folded))
-        rows = rows.where(F.col("batch") > folded).unionByName(copy)
-    return latest_per_key(rows.select(*cols), keys, order) if order else latest_per_key(rows, keys, ["batch"]).select(*cols)
+    return latest_per_key(rows.drop("batch"), keys, order) if order else latest_per_key(rows, keys, ["batch"]).drop("batch")
 
 
-def compact(spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
-    """Fold all batches written so far into one copy of the current rows; return the table as read from then on.
+def fold(spark: SparkSession, path: str, into: str, keys: Sequence[str], order: Sequence[str], day: str, since: int = 0) -> DataFrame:
+    """Write the current rows to the table ``into``, with ``superseded``, the number of other distinct rows of their key.
 
-    Run it between two runs of the stream, or from its own batch function. A fold that stops half way
-    leaves no complete copy, and readers keep to the one before.
+    Only years of ``day`` (one of ``keys``) that batches from ``since`` on have touched are written anew, each from all its
+    batches. So a fold repeated after a stop gives the same table, and later batches go on replacing rows.
     """
-    last = spark.read.parquet(path).agg(F.max("batch")).first()[0]
-    if last is not None and last != _last_folded(spark, path):
-        read_current(spark, path, keys, order).write.mode("overwrite").parquet(f"{path}_folded/upto={last}")
-    return read_current(spark, path, keys, order)
+    year = F.year(day).alias("year")
+    rows = spark.read.parquet(path)
+    touched = rows.where(F.col("batch") >= since).select(year).distinct()
+    rows = rows.drop("batch").withColumn("year", F.coalesce(year, F.lit(0))).join(touched.na.fill(0), "year", "left_semi")
+    rows = rows.repartition(*keys).distinct()  # one shuffle for this and for both aggregations
+    count = rows.groupBy(*keys).agg((F.count("*") - 1).alias("superseded"))
+    current = latest_per_key(rows, keys, order)
+    same = [current[k].eqNullSafe(count[k]) for k in keys]
+    write_partitions(current.join(count, same).select(current["*"], "superseded"), into, "year")
+    return spark.read.parquet(into).drop("year")

@@ -176,9 +176,9 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf_dir, job):
     assert utc == other
 
 
-def test_keyed_table_resolves_and_compacts(spark):
+def test_keyed_table_resolves_and_folds(spark):
     """Made-up deliveries of two minutes written by three batches: later or larger-close rows win."""
-    from bourse.streaming.keyed_table import batch_writer, compact, read_current
+    from bourse.streaming.keyed_table import batch_writer, fold, read_current
 
     t = datetime.datetime(2024, 1, 2, 9, 31)
     cols = "symbol string, time timestamp_ntz, close double, ingested_at timestamp_ntz"
@@ -194,14 +194,21 @@ def test_keyed_table_resolves_and_compacts(spark):
     write(spark.createDataFrame(batches[1], cols), 1)  # a replayed batch replaces its own folder
     current = {r["symbol"]: r["close"] for r in read_current(spark, path, ["symbol", "time"], ["ingested_at", "close"]).collect()}
     assert current == {"700000": 11.0, "700001": 6.0}
-    folded = compact(spark, path, ["symbol", "time"], ["ingested_at", "close"])
-    assert sorted((r["symbol"], r["close"]) for r in folded.collect()) == [("700000", 11.0), ("700001", 6.0)]
-
-
-def test_stream_continues_from_a_compacted_table(spark):
-    """Made-up bars: compacting between two runs of one stream leaves the same table as never compacting."""
+    into = tempfile.mkdtemp(prefix="bourse-folded-")
+    for _ in range(2):  # folding again changes nothing
+        folded = fold(spark, path, into, ["symbol", "time"], ["ingested_at", "close"], "time")
+        assert sorted((r["symbol"], r["close"], r["superseded"]) for r in folded.collect()) == [("700000", 11.0, 2), ("700001", 6.0, 1)]
+    later = t.replace(year=2025)
+    write(spark.createDataFrame([("700001", later, 7.0, later)], cols), 3)
+    old = {f.name for f in os.scandir(f"{into}/year=2024")}
+    assert fold(spark, path, into, ["symbol", "time"], ["ingested_at", "close"], "time", since=3).count() == 3
+    assert {f.name for f in os.scandir(f"{into}/year=2024")} == old  # a year without new rows stays unwritten
+
+
+def test_stream_continues_beside_a_folded_table(spark):
+    """Made-up bars: folding between two runs of one stream leaves the same table as never folding."""
     from bourse.streaming.jobs import streaming_minute_bar_upsert
-    from bourse.streaming.keyed_table import compact, read_current
+    from bourse.streaming.keyed_table import fold, read_current
 
     t = datetime.datetime(2024, 1, 2, 9, 31)
     keys, order = ["symbol", "time"], ["ingested_at", "close"]
@@ -212,15 +219,16 @@ def test_stream_continues_from_a_compacted_table(spark):
 
     runs = [[bar("700000", 10.0, 5), bar("700001", 5.0, 0)], [bar("700000", 9.0, 1), bar("700001", 6.0, 2), bar("700002", 7.0, 0)]]
     tables = []
-    for fold in (False, True):
+    for folded in (False, True):
         root = tempfile.mkdtemp(prefix="bourse-fold-")
-        for rows in runs:
+        for since, rows in enumerate(runs):
             spark.createDataFrame(rows, cols).write.mode("append").parquet(f"{root}/feed")
             feed = spark.readStream.schema(cols).parquet(f"{root}/feed")
             streaming_minute_bar_upsert(feed, f"{root}/bars", f"{root}/checkpoint").awaitTermination()
-            if fold:
+            if folded:
                 before = sorted(read_current(spark, f"{root}/bars", keys, order).collect())
-                assert sorted(compact(spark, f"{root}/bars", keys, order).collect()) == before
+                table = fold(spark, f"{root}/bars", f"{root}/folded", keys, order, "time", since)
+                assert sorted(table.select(*cols.replace(" timestamp_ntz", "").replace(" string", "").replace(" double", "").split(", ")).collect()) == before
         tables.append(sorted((r["symbol"], r["close"]) for r in read_current(spark, f"{root}/bars", keys, order).collect()))
     assert tables[0] == tables[1] == [("700000", 10.0), ("700001", 6.0), ("700002", 7.0)]
 
