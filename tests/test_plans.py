@@ -54,3 +54,12 @@ def test_latest_ranking_is_filtered_at_the_scan(spark, sf_dir, static_plans):
     plan = physical(rankings.ranking_read(spark, sf_dir))
     first_filter = re.search(r"(?m)^\(\d+\) Filter.*\n(?:.*\n)*?Condition : (.*)", plan).group(1)
     assert "run_date" in first_filter and "subquery" in first_filter.lower()
+
+
+@pytest.mark.parametrize("job", [trades.daily_vwap])
+def test_large_trade_tables_are_dealt_to_more_tasks(spark, sf_dir, static_plans, monkeypatch, job):
+    whole = sorted(map(tuple, job(spark, sf_dir).collect()), key=str)
+    monkeypatch.setattr(trades, "TASK_TRADES", 2_000)  # of 42,185
+    spread = job(spark, sf_dir)
+    assert re.search(r"hashpartitioning\(symbol\S*, time\S*, 22\)", physical(spread))
+    assert [r[:3] for r in whole] == [tuple(r)[:3] for r in sorted(spread.collect(), key=lambda r: str(tuple(r)))]
