@@ -56,7 +56,7 @@ def test_latest_ranking_is_filtered_at_the_scan(spark, sf_dir, static_plans):
     assert "run_date" in first_filter and "subquery" in first_filter.lower()
 
 
-@pytest.mark.parametrize("job", [trades.daily_vwap, trades.ticks_to_minute_bars])
+@pytest.mark.parametrize("job", [trades.daily_vwap, trades.ticks_to_minute_bars, trades.intraday_volume_profile])
 def test_large_trade_tables_are_dealt_to_more_tasks(spark, sf_dir, static_plans, monkeypatch, job):
     whole = sorted(map(tuple, job(spark, sf_dir).collect()), key=str)
     monkeypatch.setattr(trades, "TASK_TRADES", 2_000)  # of 42,185
