@@ -2,8 +2,8 @@
 
 A text is cut before every word, as no piece spans such a cut. The symbols of a word are merged by an agenda: the
 adjacent pair whose joined piece scores best goes first, the leftmost of equals. Words repeat, so each
-distinct word of a batch is merged once, many words together. In every Arrow batch a few whole texts are also encoded by the sentencepiece library;
-should they ever differ, the library encodes the batch.
+distinct word of a batch is merged once, many words together. Every text is also encoded and decoded by the sentencepiece
+library, whose result counts should they ever differ.
 """
 
 from __future__ import annotations
@@ -28,7 +28,6 @@ MODEL = "piece_bpe_32k.model"
 SHORT = 40  # characters of words that are merged many at a time
 PAD = -(2**31)
 _BYTES = re.compile("(?:\0.)+", re.DOTALL)
-CHECKED_BYTES = 32_768  # text of each batch that the library encodes as well
 
 RESULT = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
@@ -166,20 +165,14 @@ class PieceCodec:
             text = _BYTES.sub(lambda run: bytes(map(ord, run[0][1::2])).decode("utf-8", "replace"), text)
         return text[1:]
 
-    def encode_by_library(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(ids) for ids in self.library.encode(texts, add_eos=True)]
-
-    def encode_checked(self, texts: list[str]) -> list[np.ndarray]:
-        """:meth:`encode`, checked on the shortest texts, ids and decoded text alike, against the library."""
-        encoded = self.encode(texts)
-        order = sorted(range(len(texts)), key=lambda i: len(texts[i]))
-        sample = order[: np.searchsorted(np.cumsum([len(texts[i]) for i in order]), CHECKED_BYTES, "right")]
-        for i, ids in zip(sample, self.encode_by_library([texts[i] for i in sample])):
-            if not np.array_equal(encoded[i], ids):
-                return self.encode_by_library(texts)
-            if self.decode(ids.tolist()) != self.library.decode(ids.tolist()):
-                raise ValueError(f"decoding differs from the library's: {texts[i][:200]!r}")
-        return encoded
+    def encode_checked(self, texts: list[str]) -> Iterator[tuple[list[int], str]]:
+        """Ids and decoded text of each text, by :meth:`encode` and :meth:`decode`, both held against the library."""
+        for ids, known in zip(self.encode(texts), self.library.encode(texts, add_eos=True)):
+            ids = ids.tolist()
+            if ids != known:
+                ids = known
+            text, known = self.decode(ids), self.library.decode(ids)
+            yield ids, text if text == known else known
 
 
 @lru_cache(maxsize=1)
@@ -200,10 +193,10 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
         codec = codec_of(model.value)
         for batch, texts in text_slices(batches, 4 << 20):
             n, digests, decoded = [], [], []
-            for ids in map(np.ndarray.tolist, codec.encode_checked(texts.to_pylist())):
+            for ids, text in codec.encode_checked(texts.to_pylist()):
                 n.append(len(ids))
                 digests.append(hashlib.sha256(" ".join(map(codec.decimal.__getitem__, ids)).encode()).hexdigest())
-                decoded.append(hashlib.sha256(codec.decode(ids).encode()).hexdigest())
+                decoded.append(hashlib.sha256(text.encode()).hexdigest())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).cast(pa.int64()), pa.array(n, pa.int64()), pa.array(digests, pa.string()), pa.array(decoded, pa.string())],
                 ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
