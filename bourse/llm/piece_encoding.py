@@ -2,8 +2,8 @@
 
 A text is cut before every word, as no piece spans such a cut. The symbols of a word are merged by an agenda: the
 adjacent pair whose joined piece scores best goes first, the leftmost of equals. Words repeat, so each
-distinct word of a batch is merged once, many words together. Every text is also encoded and decoded by the sentencepiece
-library, whose result counts should they ever differ.
+distinct word of a batch is merged once, many words together. Each of these words is also encoded by the
+sentencepiece library, and each text decoded by it; its result counts should they ever differ.
 """
 
 from __future__ import annotations
@@ -149,11 +149,19 @@ class PieceCodec:
         place[words_by_length] = np.arange(len(words))
         return gather(np.concatenate(parts), start, place)
 
+    def encode_words_checked(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """:meth:`encode_words`, held against the library, whose ids count should they ever differ."""
+        flat, start = self.encode_words(words)
+        before = len(self.library.encode("\n"))  # the library puts a space before a text, but none after a line's end
+        known = [ids[before:] for ids in self.library.encode(["\n" + word.replace(MARK, " ") for word in words], num_threads=1)]
+        ids, ends = np.fromiter(chain.from_iterable(known), np.int32), np.cumsum([0, *map(len, known)])
+        return (flat, start) if np.array_equal(flat, ids) and np.array_equal(start, ends) else (ids, ends)
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, with the end id."""
         split = [self.words.findall(MARK + text.replace(" ", MARK)) if text else [] for text in texts]
         distinct, used = number_words(chain.from_iterable(split))
-        flat, start = self.encode_words(distinct)
+        flat, start = self.encode_words_checked(distinct)
         ids, at = gather(flat, start, used)
         cut = at[np.cumsum([0, *map(len, split)])]
         return [np.append(ids[i:j], self.end) for i, j in zip(cut[:-1], cut[1:])]
@@ -165,14 +173,10 @@ class PieceCodec:
             text = _BYTES.sub(lambda run: bytes(map(ord, run[0][1::2])).decode("utf-8", "replace"), text)
         return text[1:]
 
-    def encode_checked(self, texts: list[str]) -> Iterator[tuple[list[int], str]]:
-        """Ids and decoded text of each text, by :meth:`encode` and :meth:`decode`, both held against the library."""
-        for ids, known in zip(self.encode(texts), self.library.encode(texts, add_eos=True)):
-            ids = ids.tolist()
-            if ids != known:
-                ids = known
-            text, known = self.decode(ids), self.library.decode(ids)
-            yield ids, text if text == known else known
+    def decode_checked(self, ids: list[int]) -> str:
+        """:meth:`decode`, held against the library, whose text counts should they ever differ."""
+        text, known = self.decode(ids), self.library.decode(ids)
+        return text if text == known else known
 
 
 @lru_cache(maxsize=1)
@@ -193,10 +197,10 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
         codec = codec_of(model.value)
         for batch, texts in text_slices(batches, 4 << 20):
             n, digests, decoded = [], [], []
-            for ids, text in codec.encode_checked(texts.to_pylist()):
+            for ids in map(np.ndarray.tolist, codec.encode(texts.to_pylist())):
                 n.append(len(ids))
                 digests.append(hashlib.sha256(" ".join(map(codec.decimal.__getitem__, ids)).encode()).hexdigest())
-                decoded.append(hashlib.sha256(text.encode()).hexdigest())
+                decoded.append(hashlib.sha256(codec.decode_checked(ids).encode()).hexdigest())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).cast(pa.int64()), pa.array(n, pa.int64()), pa.array(digests, pa.string()), pa.array(decoded, pa.string())],
                 ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
