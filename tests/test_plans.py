@@ -45,6 +45,11 @@ def test_series_jobs_shuffle_once(spark, sf_dir, static_plans):
         assert len(re.findall(r"Arguments: hashpartitioning", physical(df))) == 1
 
 
+def test_scaled_features_need_no_window_for_each_column(spark, sf_dir, static_plans):
+    plan = physical(features.scaled_dataset(spark, sf_dir, "stock"))
+    assert "percentile" not in plan and not re.search(r"(?m)^\(\d+\) Window", plan)
+
+
 def test_volume_profile_reads_trades_once(spark, sf_dir, static_plans):
     plan = physical(trades.intraday_volume_profile(spark, sf_dir))
     assert len(re.findall(r"(?m)^\(\d+\) Scan parquet", plan)) == 1
