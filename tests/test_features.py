@@ -8,6 +8,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from bourse.plans import draft, features
 from tests.helpers import day, new_base, write_table
@@ -85,6 +86,16 @@ def test_scaled_features_match_pandas(spark):
     assert features.scaled_dataset(spark, base, "stock").where("is_latest").count() == 2
 
 
+def test_listed_features_are_those_of_the_columns(spark):
+    base = new_base()
+    write_table(base, "stock_daily", made_up_daily())
+    flat, listed = (features.scaled_dataset(spark, base, "stock", listed=way) for way in (False, True))
+    assert len(listed.columns) == 6
+    flat = flat.select("symbol", "trade_date", F.array(*features.FEATURES).alias("features"), "y", "is_latest")
+    assert sorted(map(str, flat.collect())) == sorted(map(str, listed.drop("complete").collect()))
+    assert features.complete_rows(listed).count() == features.complete_rows(features.scaled_dataset(spark, base, "stock")).count() > 0
+
+
 def test_constant_metric_scales_to_zero(spark):
     base = new_base()
     write_table(base, "stock_daily", made_up_daily())
