@@ -16,21 +16,27 @@ from pyspark.sql import functions as F
 from bourse.operators.bars import bar_price, minute_floor, trade_minute_stamp
 from bourse.sources.tables import read_table
 
-TASK_TRADES = 1_000_000  # trades that one task sorts, about
+TASK_TRADES = 500_000  # trades that one task sorts, about
+
+
+def trade_tasks(ticks: DataFrame) -> int:
+    """Tasks to deal trades to, so that the memory of one does not grow with the table.
+
+    Adaptive execution would merge partitions by their compressed size, and sorted trades compress to a twentieth.
+    """
+    return max(ticks.sparkSession.sparkContext.defaultParallelism, -(-ticks.count() // TASK_TRADES))
 
 
 def trades_by_minute(spark: SparkSession, base_dir: str, usable_only: bool = True) -> DataFrame:
     """One row per trade with its bar stamp ``time`` and ``trade_date``, partitioned by (symbol, time).
 
-    ``usable_only`` leaves out trades without a price or with no lots. There are as many partitions as the session asks
-    for, and more if the table is large, so that a task's memory does not grow with it.
+    ``usable_only`` leaves out trades without a price or with no lots.
     """
     ticks = read_table(spark, base_dir, "ticks")
-    parts = -(-ticks.count() // TASK_TRADES)
-    sized = [parts] if parts > int(spark.conf.get("spark.sql.shuffle.partitions")) else []
+    tasks = trade_tasks(ticks)
     if usable_only:
         ticks = ticks.where(F.col("price").isNotNull() & (F.col("lots") > 0))
-    df = ticks.withColumn("time", trade_minute_stamp("ts")).repartition(*sized, "symbol", "time")
+    df = ticks.withColumn("time", trade_minute_stamp("ts")).repartition(tasks, "symbol", "time")
     return df.dropDuplicates(["symbol", "time", "trade_id"]).withColumn("trade_date", F.to_date("ts"))
 
 
