@@ -135,7 +135,9 @@ def order_flow_imbalance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def intraday_volume_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per stock and minute of the session: average share of the day's lots traded in that minute."""
-    m = minute_stats(trades_by_minute(spark, base_dir)).select("symbol", "trade_date", "time", "lots")
+    m = trades_by_minute(spark, base_dir).groupBy("symbol", "trade_date", "time").agg(F.sum("lots").alias("lots"))
+    # A stock's minutes are few, and everything below is by stock.
+    m = m.repartition(trade_tasks(read_table(spark, base_dir, "ticks")), "symbol")
     day = Window.partitionBy("symbol", "trade_date")
     m = m.select(
         "symbol",

@@ -70,7 +70,7 @@ def test_large_trade_tables_are_dealt_to_more_tasks(spark, sf_dir, static_plans,
     assert [r[:3] for r in whole] == [tuple(r)[:3] for r in sorted(spread.collect(), key=lambda r: str(tuple(r)))]
 
 
-@pytest.mark.parametrize("job", [trades.ticks_to_minute_bars])
+@pytest.mark.parametrize("job", [trades.ticks_to_minute_bars, trades.intraday_volume_profile])
 def test_partitions_of_trades_are_not_merged_again(spark, sf_dir, monkeypatch, job):
     monkeypatch.setattr(trades, "TASK_TRADES", 3_000)  # 15 tasks for 42,185 trades, which compress to far less than a partition
     assert job(spark, sf_dir).rdd.getNumPartitions() == 15
