@@ -17,7 +17,9 @@ from bourse.operators.features import MAX_LAG, by_series, shipped_feature_column
 from bourse.plans.features import layout
 from bourse.sources.schemas import BAR_METRICS
 from bourse.streaming.jobs import start
-from bourse.streaming.keyed_table import batch_writer, read_current
+from bourse.streaming.keyed_table import batch_writer
+
+FEW_KEYS = 500_000  # keys that every task may get a copy of
 
 
 def changed_features(bars: DataFrame, batch_id: int) -> DataFrame:
@@ -56,5 +58,14 @@ def feature_table_upsert(feed: DataFrame, table: str, checkpoint: str, **kw) ->
 
 
 def read_features(spark: SparkSession, table: str) -> DataFrame:
-    """One row per (symbol, trade_date): each metric with its lags, trailing means and their rates."""
-    return read_current(spark, f"{table}/features", ["symbol", "trade_date"])
+    """One row per (symbol, trade_date): each metric with its lags, trailing means and their rates.
+
+    A batch has a bar once, and the latest batch counts. Rows are wide and mostly written once, so only the keys of bars that
+    several batches wrote are looked up; rows themselves are shuffled if these keys are many.
+    """
+    rows = spark.read.parquet(f"{table}/features")
+    key = [F.col("symbol").alias("_symbol"), F.col("trade_date").alias("_date")]
+    again = rows.groupBy(*key).agg(F.max("batch").alias("_last"), F.count("*").alias("_times")).where("_times > 1").drop("_times")
+    again = F.broadcast(again) if again.count() <= FEW_KEYS else again
+    found = rows.join(again, F.expr("symbol <=> _symbol and trade_date <=> _date"), "left").where("_last is null or batch = _last")
+    return found.select(*[c for c in rows.columns if c != "batch"])

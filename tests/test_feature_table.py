@@ -3,11 +3,13 @@
 import datetime
 import math
 import random
+import re
 import tempfile
 
 from bourse.operators.cleaning import clean_daily
 from bourse.plans.features import layout, unscaled_flat
 from bourse.sources.schemas import DAILY_COLUMNS, SCHEMAS
+from bourse.streaming import feature_table
 from bourse.streaming.feature_table import changed_features, feature_table_upsert, read_features
 from tests.helpers import day
 
@@ -66,3 +68,15 @@ def test_only_rows_within_reach_of_a_change_are_written(spark):
     assert sorted(r.trade_date for r in changed_features(bars, 1).collect()) == [day(i) for i in range(30, 66)]
     assert changed_features(bars, 0).count() == 100
     assert changed_features(bars, 2).count() == 0
+
+
+def test_wide_rows_are_read_without_being_grouped(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="bourse-features-")
+    for batch, rows in enumerate(([("700000", day(i), 1.0 * i) for i in range(5)], [("700000", day(3), 33.0), (None, day(3), 7.0)], [(None, day(3), 8.0)])):
+        spark.createDataFrame(rows, "symbol string, trade_date date, open double").write.parquet(f"{root}/features/batch={batch}")
+    want = [(None, day(3), 8.0), *[("700000", day(i), 33.0 if i == 3 else 1.0 * i) for i in range(5)]]
+    for few in (10, 0):  # keys that were written again are sent to all tasks, or joined
+        monkeypatch.setattr(feature_table, "FEW_KEYS", few)
+        got = read_features(spark, root)
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
+        assert not re.search(r"Aggregate.*open#", got._jdf.queryExecution().toString())
