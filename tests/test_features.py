@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from bourse.plans import draft, features
+from bourse.plans import draft, features, nightly
 from tests.helpers import day, new_base, write_table
 
 METRICS = ["open", "high", "close", "low", "volume", "amount", "amplitude", "turnover"]
@@ -96,6 +96,15 @@ def test_listed_features_are_those_of_the_columns(spark):
     assert features.complete_rows(listed).count() == features.complete_rows(features.scaled_dataset(spark, base, "stock")).count() > 0
 
 
+def test_what_is_no_number_is_missing_in_listed_features(spark):
+    base, rows = new_base(), made_up_daily()
+    write_table(base, "stock_daily", [dict(r, open=float("nan")) if r["trade_date"] == rows[45]["trade_date"] else r for r in rows])
+    flat, listed = (features.scaled_dataset(spark, base, "stock", listed=way) for way in (False, True))
+    assert features.complete_rows(flat).count() == features.complete_rows(listed).count()
+    latest = nightly._scoring_rows(listed.withColumn("features", F.array(F.lit(None).cast("double"), F.lit(float("nan")), F.lit(2.0))))
+    assert {tuple(r.features) for r in latest.collect()} == {(0.0, 0.0, 2.0)}
+
+
 def test_constant_metric_scales_to_zero(spark):
     base = new_base()
     write_table(base, "stock_daily", made_up_daily())
