@@ -33,6 +33,7 @@ def grow_trees(binned: np.ndarray, gradient: np.ndarray, curvature: np.ndarray,
     Of equal splits the one of the first feature and the lowest bin counts.
     """
     trees, rows = gradient.shape
+    columns = np.ascontiguousarray(binned.T)
     value = np.zeros(trees * rows)
     # Rows of open nodes: their place in ``value``, their node, and the tree of each node.
     place, node, tree = np.arange(trees * rows), np.repeat(np.arange(trees), rows), np.arange(trees)
@@ -47,11 +48,12 @@ def grow_trees(binned: np.ndarray, gradient: np.ndarray, curvature: np.ndarray,
         there, node = np.unique(node[here], return_inverse=True)
         whole, weight, tree, count = whole[there], weight[there], tree[there], len(there)
         best, feature, cut = np.full(count, -np.inf), np.zeros(count, np.int64), np.zeros(count, np.int64)
-        for f, column in enumerate(binned.T):
+        row = place % rows
+        for f, column in enumerate(columns):
             bins = int(column.max()) + 1
             if bins == 1:
                 continue
-            cell = node * bins + column[place % rows]
+            cell = node * bins + column.take(row)
             left, light = (np.bincount(cell, v, count * bins).reshape(count, bins).cumsum(1)[:, :-1] for v in (g, h))
             heavy = weight[:, None] - light
             gain = np.where((light >= 1) & (heavy >= 1), left**2 / (light + 1) + (whole[:, None] - left) ** 2 / (heavy + 1), -np.inf)
